@@ -12,12 +12,21 @@ from __future__ import annotations
 from ledgerline.functions.money import sql_ratio_half_up
 
 
+def sql_parse_us(c: str) -> str:
+    """Strict ``M/d/yyyy`` parse of trimmed text, else NULL (as a timestamp)."""
+    t = f"trim({c})"
+    return f"CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime({t}, '%m/%d/%Y') END"
+
+
+def sql_parse_iso(c: str) -> str:
+    """Strict ``yyyy-MM-dd`` parse of trimmed text, else NULL (as a timestamp)."""
+    t = f"trim({c})"
+    return f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({t}, '%Y-%m-%d') END"
+
+
 def sql_parse_date(c: str) -> str:
     """Strict ``M/d/yyyy`` then ``yyyy-MM-dd`` parse of trimmed text, else NULL."""
-    t = f"trim({c})"
-    us = f"CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime({t}, '%m/%d/%Y') END"
-    iso = f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({t}, '%Y-%m-%d') END"
-    return f"CAST(coalesce({us}, {iso}) AS DATE)"
+    return f"CAST(coalesce({sql_parse_us(c)}, {sql_parse_iso(c)}) AS DATE)"
 
 
 def sql_cents(c: str) -> str:
