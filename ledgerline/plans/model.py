@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import parse_date
 from ledgerline.functions.money import TOTAL, to_cents
-from ledgerline.sources.tables import _FS, read_raw, read_source, table_path
+from ledgerline.sources.tables import Files, read_raw, read_source, table_path
 
 LINE_KEY = [
     "order_id",
@@ -111,15 +111,25 @@ def product_labels(raw: DataFrame) -> DataFrame:
 class SalesModel:
     """Raw rows plus the lazily built fact, dimensions and labels."""
 
-    def __init__(self, raw: DataFrame, late: DataFrame | None = None):
+    def __init__(
+        self,
+        raw: DataFrame,
+        late: DataFrame | None = None,
+        lines: DataFrame | None = None,
+        customers: DataFrame | None = None,
+        products: DataFrame | None = None,
+    ):
         self.raw = raw
         self.late = late
+        # Materialised model tables, when the caller has them, replace the
+        # plans that would rebuild them from the raw rows.
+        self._given = {"lines": lines, "customers": customers, "products": products}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SalesModel:
         """Model over ``<folder>/order_rows.parquet`` (and ``late_rows`` when present)."""
         late_path = table_path(folder, "late_rows")
-        late = read_raw(spark, folder, "late_rows") if _FS(spark, late_path).exists(late_path) else None
+        late = read_raw(spark, folder, "late_rows") if Files(spark, late_path).exists(late_path) else None
         return cls(read_raw(spark, folder, "order_rows"), late)
 
     @property
@@ -128,15 +138,18 @@ class SalesModel:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return build_order_lines(self.raw)
+        given = self._given["lines"]
+        return build_order_lines(self.raw) if given is None else given
 
     @cached_property
     def customers(self) -> DataFrame:
-        return build_customers(self.raw)
+        given = self._given["customers"]
+        return build_customers(self.raw) if given is None else given
 
     @cached_property
     def products(self) -> DataFrame:
-        return build_products(self.raw)
+        given = self._given["products"]
+        return build_products(self.raw) if given is None else given
 
     @cached_property
     def customer_labels(self) -> DataFrame:

@@ -108,7 +108,7 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 # --- atomic table writes -----------------------------------------------------
 
 
-class _FS:
+class Files:
     """Minimal Hadoop FileSystem access for renames and existence checks."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -134,7 +134,7 @@ class _FS:
 
 def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
     """True when ``name`` is a complete table in ``namespace``."""
-    return _FS(spark, namespace).exists(f"{namespace.rstrip('/')}/{name}")
+    return Files(spark, namespace).exists(f"{namespace.rstrip('/')}/{name}")
 
 
 def table_location(namespace: str, name: str) -> str:
@@ -155,7 +155,7 @@ def write_table(
     """
     spark = df.sparkSession
     ns = namespace.rstrip("/")
-    fs = _FS(spark, ns)
+    fs = Files(spark, ns)
     target = f"{ns}/{name}"
     if fs.exists(target) and not replace:
         return False
