@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def _col(c: Column | str) -> Column:
@@ -21,14 +22,7 @@ def normalize_header_name(c: Column | str) -> Column:
     return F.regexp_replace(F.lower(F.trim(_col(c))), r"[\s\-]", "_")
 
 
-def py_normalize_header_name(name: str) -> str:
-    """Python twin of :func:`normalize_header_name`, for driver-side checks."""
-    import re
-
-    return re.sub(r"[\s\-]", "_", name.strip(" ").lower())
-
-
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fold_name(names: pd.Series) -> pd.Series:
     # Unicode composition and full case folding have no built-in Spark
     # equivalent; this batch helper does only that, vectorised over Arrow.

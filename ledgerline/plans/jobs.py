@@ -85,6 +85,27 @@ def reload_raw_and_rebuild(spark: SparkSession, folder: str, namespace: str | No
     return build_model_into(spark, ns, replace=True)
 
 
+def _model_table(spark: SparkSession, folder: str, name: str, namespace: str | None) -> DataFrame:
+    ns = _namespace(spark, namespace, name)
+    write_table(_BUILDERS[name](read_raw(spark, folder)), ns, name, replace=True)
+    return read_table(spark, ns, name)
+
+
+def customers_table(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Write the customers table (distinct customer-and-address tuples) and return it."""
+    return _model_table(spark, folder, "customers", namespace)
+
+
+def products_table(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Write the products table (distinct product tuples) and return it."""
+    return _model_table(spark, folder, "products", namespace)
+
+
+def order_lines_table(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Write the order_lines fact and return it."""
+    return _model_table(spark, folder, "order_lines", namespace)
+
+
 def model_from_namespace(spark: SparkSession, namespace: str) -> SalesModel:
     """A :class:`SalesModel` over the tables a model build wrote."""
     return SalesModel(

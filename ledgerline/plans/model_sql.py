@@ -91,12 +91,22 @@ FANOUT_WITH = MODEL_WITH + ",\n" + CUSTOMER_ROWS_CTE + ",\n" + PRODUCT_ROWS_CTE
 ORDER_LINES_SQL = f"WITH {LINES_CTE} SELECT * FROM lines"
 CUSTOMERS_SQL = "SELECT DISTINCT customer_id, customer_name, segment, city, state, region, country FROM order_rows"
 PRODUCTS_SQL = "SELECT DISTINCT product_id, product_name, category, sub_category FROM order_rows"
-ROW_COUNTS_SQL = f"""WITH {LINES_CTE}
-SELECT 'order_rows' AS tbl, count(*) AS "rows" FROM order_rows
-UNION ALL SELECT 'customers', count(*) FROM ({CUSTOMERS_SQL})
-UNION ALL SELECT 'products', count(*) FROM ({PRODUCTS_SQL})
+
+
+def row_counts_sql(source: str = "order_rows") -> str:
+    """Setup counts of the raw table ``source`` and the model tables built from it."""
+    return f"""WITH lines AS ({sql_lines(source)})
+SELECT 'order_rows' AS tbl, count(*) AS "rows" FROM {source}
+UNION ALL SELECT 'customers', count(*) FROM (SELECT DISTINCT customer_id, customer_name, segment, city, state, region, country FROM {source})
+UNION ALL SELECT 'products', count(*) FROM (SELECT DISTINCT product_id, product_name, category, sub_category FROM {source})
 UNION ALL SELECT 'order_lines', count(*) FROM lines"""
 
 
+ROW_COUNTS_SQL = row_counts_sql()
+RELOADED_ROW_COUNTS_SQL = row_counts_sql("late_rows")
+LINES_BY_YEAR_SQL = f"""WITH {LINES_CTE}
+SELECT CAST(year(order_date) AS INTEGER) AS "year", count(*) AS lines FROM lines GROUP BY 1"""
+
+
 def ratio(num: str, den: str, scale: int, factor: int = 1, precision: int = 20) -> str:
     return sql_ratio_half_up(num, den, scale, factor, precision)
