@@ -225,7 +225,7 @@ def load_new_export_files(export_lines: DataFrame, namespace: str) -> str | None
     files = new.select("file_name").distinct()
     if files.isEmpty():
         return None
-    run = uuid.uuid4().hex[:16]
+    run = "r" + uuid.uuid4().hex[:16]  # never numeric, so partition discovery keeps it a string
     parsed = ParsedExport(new)
     write_table(parsed.records, table_location(namespace, "raw_runs"), f"run={run}")
     write_table(parsed.quarantine, table_location(namespace, "quarantine_runs"), f"run={run}")
