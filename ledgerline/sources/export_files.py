@@ -34,6 +34,7 @@ from ledgerline.sources.tables import (
     Files,
     new_work_folder,
     read_source,
+    shared_work_folder,
     table_location,
     write_table,
 )
@@ -68,17 +69,21 @@ def well_formed(text: Column, tokens: Column) -> Column:
     return F.array_join(tokens, ",") == text
 
 
-def split_fields(text: Column) -> Column:
-    """Field values of a CSV line (quotes removed, doubled quotes kept as one)."""
+def unquote(tokens: Column) -> Column:
+    """Field values from raw fields: enclosing quotes removed, doubled quotes kept as one."""
     return F.transform(
-        csv_tokens(text),
+        tokens,
         lambda t: F.when(
-            t.startswith('"'),
-            F.regexp_replace(F.regexp_extract(t, r'^"(.*)"$', 1), '""', '"'),
+            t.startswith('"'), F.replace(t.substr(F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"'))
         ).otherwise(t),
     )
 
 
+def split_fields(text: Column) -> Column:
+    """Field values of a CSV line (quotes removed, doubled quotes kept as one)."""
+    return unquote(csv_tokens(text))
+
+
 def _expected_names() -> Column:
     return F.array(*[F.lit(c) for c in RECORD_COLUMNS])
 
@@ -117,14 +122,14 @@ def _record_checks(lines: DataFrame) -> DataFrame:
     data = lines.where(
         F.col("_file_ok") & (F.col("line_no") > 1) & ~F.col("text").rlike(r"^\s*$")
     )
-    tokens = csv_tokens(F.col("text"))
-    with_fields = data.select(
+    tokens = data.select("file_name", "line_no", "text", csv_tokens(F.col("text")).alias("_tokens"))
+    with_fields = tokens.select(
         "file_name",
         "line_no",
-        well_formed(F.col("text"), tokens).alias("_well_formed"),
-        split_fields(F.col("text")).alias("_f"),
+        well_formed(F.col("text"), F.col("_tokens")).alias("_well_formed"),
+        unquote(F.col("_tokens")).alias("_f"),
     )
-    values = {c: F.nullif(F.col("_f")[i], F.lit("")) for i, c in enumerate(RECORD_COLUMNS)}
+    values = {c: F.nullif(F.get(F.col("_f"), i), F.lit("")) for i, c in enumerate(RECORD_COLUMNS)}
     bad_number = [
         F.when(values[c].isNotNull() & values[c].try_cast(t).isNull(), F.lit(f"bad_{c}"))
         for c, t in _NUMERIC_TYPES.items()
@@ -140,7 +145,7 @@ def _record_checks(lines: DataFrame) -> DataFrame:
 def _typed(records: DataFrame) -> DataFrame:
     cols = []
     for i, c in enumerate(RECORD_COLUMNS):
-        v = F.nullif(F.col("_f")[i], F.lit(""))
+        v = F.nullif(F.get(F.col("_f"), i), F.lit(""))
         cols.append((v.cast(_NUMERIC_TYPES[c]) if c in _NUMERIC_TYPES else v).alias(c))
     return records.select("file_name", "line_no", *cols)
 
@@ -150,7 +155,11 @@ class ParsedExport:
 
     def __init__(self, export_lines: DataFrame):
         lines = _parsed_lines(export_lines)
-        checked = _record_checks(lines)
+        # Parse once: the checked lines are checkpointed to the shared folder
+        # and every output is derived from them.  Filtering the unpinned plan
+        # would let the optimizer inline the tokenizer into each field test.
+        shared_work_folder(export_lines.sparkSession)
+        checked = _record_checks(lines).checkpoint(eager=True)
         self.records = _typed(checked.where(F.col("reason").isNull()))
         self.quarantine = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
         self.rejected_files = (
