@@ -406,3 +406,46 @@ def product_pairs_in_orders(m: SalesModel, min_orders: int = 3) -> DataFrame:
     return counted.select(
         "product_a", "product_b", "orders", (F.col("orders") * 100.0 / all_orders).cast("double").alias("support_pct")
     )
+
+
+@query
+def category_seasonality(m: SalesModel) -> DataFrame:
+    """Each label category's monthly sales and their share of that category's year.
+
+    One row per (category, year, month) with dated lines; a (category, year)
+    window holds at most twelve rows.
+    """
+    monthly = (
+        m.lines_with_product_label()
+        .where(F.col("order_date").isNotNull())
+        .groupBy("category", F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+        .agg(F.sum("sales").cast(TOTAL).alias("month_sales"))
+    )
+    year_total = F.sum("month_sales").over(Window.partitionBy("category", "year"))
+    return monthly.select(
+        "category", "year", "month", "month_sales", ratio_half_up(F.col("month_sales"), year_total, 1, factor=100).alias("share_pct")
+    )
+
+
+@query
+def ship_mode_margin(m: SalesModel) -> DataFrame:
+    """Sales, profit, margin and mean lead time per ship mode and customer segment (label)."""
+    lines = m.lines.where(F.col("customer_id").isNotNull()).join(
+        m.customer_labels.select("customer_id", "segment"), "customer_id"
+    )
+    g = lines.withColumn("_lead", F.datediff("ship_date", "order_date")).groupBy("ship_mode", "segment").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("sales").cast(TOTAL).alias("total_sales"),
+        F.sum("profit").cast(TOTAL).alias("total_profit"),
+        F.sum("_lead").alias("_lead_sum"),
+        F.count("_lead").alias("_lead_n"),
+    )
+    return g.select(
+        "ship_mode",
+        "segment",
+        "lines",
+        "total_sales",
+        "total_profit",
+        _margin("total_profit", "total_sales").alias("margin_pct"),
+        mean_half_up("_lead_sum", "_lead_n", precision=20).alias("avg_lead_days"),
+    )

@@ -139,3 +139,19 @@ SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders,
   CAST(count(*) * 100.0 / (SELECT count(DISTINCT order_id) FROM lines) AS DOUBLE) AS support_pct
 FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY 1, 2 HAVING count(*) >= 3"""
+
+CATEGORY_SEASONALITY_SQL = f"""{MODEL_WITH}, {_LP},
+m AS (SELECT category, CAST(year(order_date) AS INTEGER) AS "year", CAST(month(order_date) AS INTEGER) AS "month",
+        {_tot('sum(sales)')} AS month_sales FROM lp WHERE order_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT category, "year", "month", month_sales,
+  {ratio('month_sales', 'sum(month_sales) OVER (PARTITION BY category, "year")', 1, factor=100)} AS share_pct
+FROM m"""
+
+SHIP_MODE_MARGIN_SQL = f"""{MODEL_WITH},
+x AS (SELECT l.*, c.segment, CAST(l.ship_date - l.order_date AS INTEGER) AS lead FROM lines l
+      JOIN customer_labels c ON l.customer_id = c.customer_id),
+g AS (SELECT ship_mode, segment, count(*) AS lines, {_tot('sum(sales)')} AS total_sales,
+        {_tot('sum(profit)')} AS total_profit, sum(lead) AS ls, count(lead) AS ln FROM x GROUP BY ship_mode, segment)
+SELECT ship_mode, segment, lines, total_sales, total_profit,
+  {ratio('total_profit', 'total_sales', 1, factor=100)} AS margin_pct, {ratio('ls', 'ln', 2)} AS avg_lead_days
+FROM g"""
