@@ -13,6 +13,8 @@ The ``(spark, folder)`` forms return what they wrote, read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,19 +143,28 @@ REPORTS = {
 }
 
 
-def full_sales_report(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+def full_sales_report(
+    spark: SparkSession, folder: str, namespace: str | None = None, parallel_reports: int = 4
+) -> DataFrame:
     """The whole scheduled run: build the model, check counts, then write every report.
 
     Reports read the materialised model tables, so the raw rows are
-    de-duplicated once.  Returns (report, rows) for each table written,
-    counted from what was written; ``row_counts`` comes first.
+    de-duplicated once.  Up to ``parallel_reports`` reports are computed at
+    the same time (Spark runs jobs from several threads side by side), which
+    keeps the cluster busy while small reports finish.  Returns (report, rows)
+    for each table written, counted from what was written.
     """
     ns = _namespace(spark, namespace, "sales-report")
     counts = build_sales_model(spark, folder, ns)
     write_table(counts, f"{ns}/reports", "row_counts", replace=True)
     model = model_from_namespace(spark, ns)
-    for name, report in REPORTS.items():
+
+    def write_report(item):
+        name, report = item
         write_table(report(model), f"{ns}/reports", name, replace=True)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_reports)) as pool:
+        list(pool.map(write_report, REPORTS.items()))
     names = ["row_counts", *REPORTS]
     return counts_of([(n, read_table(spark, f"{ns}/reports", n)) for n in names]).select(
         F.col("tbl").alias("report"), "rows"
