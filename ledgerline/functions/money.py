@@ -62,7 +62,7 @@ def mean_half_up(total: Column | str, count: Column | str, scale: int = 2, preci
     return ratio_half_up(total, count, scale, precision=precision)
 
 
-# --- the same arithmetic as DuckDB SQL text, for the reference queries -----
+# --- the same arithmetic as DuckDB SQL text, for cross-checking in SQL ------
 
 
 def sql_ratio_half_up(num: str, den: str, scale: int, factor: int = 1, precision: int = 20) -> str:

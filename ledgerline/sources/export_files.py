@@ -6,7 +6,7 @@ header is not exactly the 21 record fields in order is rejected whole.  Other
 lines are CSV records (``"`` quoting, doubled inner quotes).  Parsing is done
 with Spark column expressions - a regular expression splits each line into
 fields - so the work runs in the JVM and spreads by line.  The only shuffle
-groups lines by file to attach the header verdict; a file holds at most a few
+groups lines by file to attach the header check; a file holds at most a few
 hundred lines.
 
 Malformed records (unterminated quote, wrong field count, a number that does
@@ -103,7 +103,7 @@ def file_headers(export_lines: DataFrame) -> DataFrame:
 
 
 def _parsed_lines(export_lines: DataFrame) -> DataFrame:
-    """Every line with its file's header verdict, decoded text and fields."""
+    """Every line with its file's header check, decoded text and fields."""
     text = decoded_text(F.col("line"))
     header_fields = F.when(F.col("line_no") == 1, split_fields(text))
     header_ok = F.coalesce(F.transform(header_fields, normalize_header_name) == _expected_names(), F.lit(False))
