@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.sources.tables import shared_work_folder
+from ledgerline.sources.tables import pin
 
 
 def connected_components(
@@ -33,19 +33,12 @@ def connected_components(
     ``key`` (duplicates allowed).  Returns ``entity`` and ``component``.
     Raises if the labels have not settled after ``max_rounds`` rounds.
     """
-    shared_work_folder(entities.sparkSession)
-    edges = links.select(F.col(entity).alias("e"), F.col(key).alias("k")).distinct().checkpoint(eager=True)
-    labels = entities.select(F.col(entity).alias("e")).distinct().withColumn("label", F.col("e"))
-    labels = labels.checkpoint(eager=True)
+    edges = pin(links.select(F.col(entity).alias("e"), F.col(key).alias("k")).distinct())
+    labels = pin(entities.select(F.col(entity).alias("e")).distinct().withColumn("label", F.col("e")))
     for _ in range(max_rounds):
         key_label = edges.join(labels, "e").groupBy("k").agg(F.min("label").alias("label"))
         offered = edges.join(key_label, "k").select("e", "label")
-        updated = (
-            labels.unionByName(offered)
-            .groupBy("e")
-            .agg(F.min("label").alias("label"))
-            .checkpoint(eager=True)
-        )
+        updated = pin(labels.unionByName(offered).groupBy("e").agg(F.min("label").alias("label")))
         changed = updated.join(labels.withColumnRenamed("label", "old"), "e").where(F.col("label") != F.col("old"))
         labels = updated
         if changed.isEmpty():

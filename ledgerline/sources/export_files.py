@@ -33,8 +33,8 @@ from ledgerline.sources.tables import (
     RECORD_COLUMNS,
     Files,
     new_work_folder,
+    pin,
     read_source,
-    shared_work_folder,
     table_location,
     write_table,
 )
@@ -158,8 +158,7 @@ class ParsedExport:
         # Parse once: the checked lines are checkpointed to the shared folder
         # and every output is derived from them.  Filtering the unpinned plan
         # would let the optimizer inline the tokenizer into each field test.
-        shared_work_folder(export_lines.sparkSession)
-        checked = _record_checks(lines).checkpoint(eager=True)
+        checked = pin(_record_checks(lines))
         self.records = _typed(checked.where(F.col("reason").isNull()))
         self.quarantine = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
         self.rejected_files = (

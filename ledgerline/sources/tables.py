@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DecimalType,
@@ -100,6 +101,22 @@ def shared_work_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def pin(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder, computing it once.
+
+    A reliable checkpoint runs the plan a second time to write its files
+    unless the data is cached, so the rows are cached for the duration of the
+    write and released afterwards.  The result has no lineage beyond the
+    checkpoint files.
+    """
+    shared_work_folder(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared work folder."""
     return f"{shared_work_folder(spark)}/ledgerline/{purpose}-{uuid.uuid4().hex[:12]}"
