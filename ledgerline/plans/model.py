@@ -66,8 +66,20 @@ def line_fields(raw: DataFrame, *extra: str) -> DataFrame:
 
 
 def build_order_lines(raw: DataFrame) -> DataFrame:
-    """Distinct lines with their own sales region (one shuffle on the line key)."""
-    return line_fields(raw, "region").groupBy(*LINE_KEY).agg(F.min("region").alias("sale_region"))
+    """Distinct lines with their own sales region.
+
+    The rows are shuffled once, by (customer_id, order_id): a subset of the
+    line key, so copies of a line still meet, and the fact comes out
+    partitioned the way per-customer and per-order reports aggregate it next,
+    which then need no shuffle of their own.  An order holds a handful of
+    lines, so no partition gets a large customer's history.
+    """
+    return (
+        line_fields(raw, "region")
+        .repartition("customer_id", "order_id")
+        .groupBy(*LINE_KEY)
+        .agg(F.min("region").alias("sale_region"))
+    )
 
 
 def build_customers(raw: DataFrame) -> DataFrame:
