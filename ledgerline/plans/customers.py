@@ -43,8 +43,7 @@ def lines_above_average(m: SalesModel) -> DataFrame:
     ``sales * count > sum``, exact in decimals.
     """
     lines = m.lines
-    stats = lines.agg(F.sum("sales").alias("s"), F.count("sales").alias("n"))
-    total, count = stats.select("s").scalar(), stats.select("n").scalar()
+    total, count, avg = _line_mean(lines)
     above = lines.where(
         F.col("customer_id").isNotNull()
         & F.col("product_id").isNotNull()
@@ -60,7 +59,7 @@ def lines_above_average(m: SalesModel) -> DataFrame:
             "customer_name",
             "product_name",
             "sales",
-            mean_half_up(total, count).alias("avg_sales"),
+            avg.alias("avg_sales"),
         )
     )
 
@@ -69,13 +68,12 @@ def lines_above_average(m: SalesModel) -> DataFrame:
 def lines_above_average_fanout(m: SalesModel) -> DataFrame:
     """Above-average lines repeated once per matching customer row and product row."""
     lines = m.lines
-    stats = lines.agg(F.sum("sales").alias("s"), F.count("sales").alias("n"))
-    total, count = stats.select("s").scalar(), stats.select("n").scalar()
+    total, count, avg = _line_mean(lines)
     above = lines.where(F.col("sales") * count > total)
     return (
         above.join(m.customers.select("customer_id", "customer_name"), "customer_id")
         .join(m.products.select("product_id", "product_name"), "product_id")
-        .select("order_id", "customer_name", "product_name", "sales", mean_half_up(total, count).alias("avg_sales"))
+        .select("order_id", "customer_name", "product_name", "sales", avg.alias("avg_sales"))
     )
 
 
@@ -101,22 +99,35 @@ def customer_totals(m: SalesModel) -> DataFrame:
     return m.customer_stats().select("customer_id", "customer_name", "segment", "total_sales", "total_orders")
 
 
+def _scalars(df: DataFrame, value: str):
+    """Sum, non-NULL count and rounded mean of ``value`` as scalar subqueries.
+
+    The rounded mean is computed inside the one-row aggregate, so each scalar
+    appears once in the plan however often an expression uses it.
+    """
+    agg = df.agg(F.sum(value).alias("s"), F.count(value).alias("n")).withColumn("a", mean_half_up("s", "n"))
+    return agg.select("s").scalar(), agg.select("n").scalar(), agg.select("a").scalar()
+
+
+def _line_mean(lines: DataFrame):
+    return _scalars(lines, "sales")
+
+
 def _mean_of_totals(stats: DataFrame):
-    agg = stats.agg(F.sum("total_sales").alias("s"), F.count("total_sales").alias("n"))
-    return agg.select("s").scalar(), agg.select("n").scalar()
+    return _scalars(stats, "total_sales")
 
 
 @query
 def customers_above_average(m: SalesModel) -> DataFrame:
     """Customers whose total exceeds the unrounded mean of customer totals."""
     stats = m.customer_stats()
-    total, count = _mean_of_totals(stats)
+    total, count, avg = _mean_of_totals(stats)
     return stats.where(F.col("total_sales") * count > total).select(
         "customer_id",
         "customer_name",
         "segment",
         "total_sales",
-        mean_half_up(total, count).alias("avg_total_sales"),
+        avg.alias("avg_total_sales"),
     )
 
 
@@ -255,8 +266,7 @@ def single_order_customers(m: SalesModel) -> DataFrame:
 def customer_gap_to_average(m: SalesModel, strategy: str = "distributed") -> DataFrame:
     """Customers above the rounded mean total, by how much, ranked among themselves."""
     stats = m.customer_stats()
-    total, count = _mean_of_totals(stats)
-    avg = mean_half_up(total, count)
+    _, _, avg = _mean_of_totals(stats)
     above = stats.where(F.col("total_sales") > avg).select(
         "customer_id",
         "customer_name",

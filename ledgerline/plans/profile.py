@@ -69,14 +69,14 @@ def dataset_profile(m: SalesModel) -> DataFrame:
 def line_value_summary(m: SalesModel) -> DataFrame:
     """Lines with sales, their mean, how many exceed it, and the largest line."""
     lines = m.lines.where(F.col("sales").isNotNull())
-    stats = lines.agg(F.sum("sales").alias("s"), F.count(F.lit(1)).alias("n"))
-    total, count = stats.select("s").scalar(), stats.select("n").scalar()
+    stats = lines.agg(F.sum("sales").alias("s"), F.count(F.lit(1)).alias("n")).withColumn("a", mean_half_up("s", "n"))
+    total, count, avg = stats.select("s").scalar(), stats.select("n").scalar(), stats.select("a").scalar()
     above = F.count(F.when(F.col("sales") * count > total, 1))
     out = lines.agg(F.count(F.lit(1)).alias("lines"), above.alias("_above"), F.max("sales").alias("max_sales"))
     has = F.col("lines") > 0
     return out.select(
         "lines",
-        mean_half_up(total, count).alias("avg_sales"),
+        avg.alias("avg_sales"),
         F.when(has, F.col("_above")).alias("lines_above"),
         F.when(has, ratio_half_up("_above", "lines", 1, factor=100)).alias("pct_above"),
         F.col("max_sales").cast("decimal(18,2)").alias("max_sales"),
@@ -105,15 +105,16 @@ def customer_value_summary(m: SalesModel) -> DataFrame:
         F.count(F.when(is_above, 1)).alias("customers_above"),
         F.sum(F.when(is_above, F.col("total_sales"))).alias("_above_sales"),
         F.max("total_sales").alias("_max"),
+        F.sum("total_sales").alias("_sum"),
     )
     return out.select(
         "customers",
-        mean_half_up(total, count).alias("avg_total"),
+        mean_half_up("_sum", "customers").alias("avg_total"),
         F.when(F.col("customers") > 0, _median(totals, "total_sales")).alias("median_total"),
         "customers_above",
         ratio_half_up("customers_above", "customers", 1, factor=100).alias("pct_above"),
-        ratio_half_up(F.coalesce("_above_sales", F.lit(0)), total, 1, factor=100).alias("revenue_pct_above"),
-        ratio_half_up(F.col("_max") * count, total, 1).alias("top_to_avg_ratio"),
+        ratio_half_up(F.coalesce("_above_sales", F.lit(0)), "_sum", 1, factor=100).alias("revenue_pct_above"),
+        ratio_half_up(F.col("_max") * F.col("customers"), "_sum", 1).alias("top_to_avg_ratio"),
     )
 
 
@@ -151,13 +152,13 @@ def revenue_concentration(m: SalesModel, groups: int = 10) -> DataFrame:
     per = cut.groupBy("decile").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("total_sales").cast(TOTAL).alias("total_sales")
     )
-    everything = totals.agg(F.sum("total_sales")).scalar()
-    # At most ``groups`` rows: a single-task running sum is bounded.
+    # At most ``groups`` rows: single-task windows here are bounded.
+    everything = F.sum("total_sales").over(Window.partitionBy(F.lit(1)))
     running = F.sum("total_sales").over(Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, 0))
-    return per.select(
+    return per.select("decile", "customers", "total_sales", everything.alias("_all"), running.alias("_run")).select(
         "decile",
         "customers",
         "total_sales",
-        ratio_half_up("total_sales", everything, 1, factor=100).alias("share_pct"),
-        ratio_half_up(running, everything, 1, factor=100).alias("cumulative_pct"),
+        ratio_half_up("total_sales", "_all", 1, factor=100).alias("share_pct"),
+        ratio_half_up("_run", "_all", 1, factor=100).alias("cumulative_pct"),
     )
