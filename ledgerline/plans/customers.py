@@ -36,12 +36,15 @@ def _neg(c: str):
 
 
 @query
-def lines_above_average(m: SalesModel) -> DataFrame:
+def lines_above_average(m: SalesModel, fanout: bool = False) -> DataFrame:
     """Lines whose sales exceed the mean line value, with customer and product names.
 
     The mean is the unrounded average of non-NULL line sales; the test is
-    ``sales * count > sum``, exact in decimals.
+    ``sales * count > sum``, exact in decimals.  ``fanout=True`` gives
+    :func:`lines_above_average_fanout`.
     """
+    if fanout:
+        return lines_above_average_fanout(m)
     lines = m.lines
     total, count, avg = _line_mean(lines)
     above = lines.where(
@@ -94,8 +97,13 @@ def largest_line_per_customer(m: SalesModel) -> DataFrame:
 
 
 @query
-def customer_totals(m: SalesModel) -> DataFrame:
-    """Lifetime sales and distinct orders per customer, each line counted once."""
+def customer_totals(m: SalesModel, fanout: bool = False) -> DataFrame:
+    """Lifetime sales and distinct orders per customer, each line counted once.
+
+    ``fanout=True`` gives :func:`customer_totals_fanout`.
+    """
+    if fanout:
+        return customer_totals_fanout(m)
     return m.customer_stats().select("customer_id", "customer_name", "segment", "total_sales", "total_orders")
 
 
@@ -118,9 +126,13 @@ def _mean_of_totals(stats: DataFrame):
 
 
 @query
-def customers_above_average(m: SalesModel) -> DataFrame:
-    """Customers whose total exceeds the unrounded mean of customer totals."""
-    stats = m.customer_stats()
+def customers_above_average(m: SalesModel, fanout: bool = False) -> DataFrame:
+    """Customers whose total exceeds the unrounded mean of customer totals.
+
+    With ``fanout`` the groups are (id, name, segment) of customer rows with
+    repeated-line totals.
+    """
+    stats = fanout_stats(m, _BY_NAME) if fanout else m.customer_stats()
     total, count, avg = _mean_of_totals(stats)
     return stats.where(F.col("total_sales") * count > total).select(
         "customer_id",
@@ -132,8 +144,13 @@ def customers_above_average(m: SalesModel) -> DataFrame:
 
 
 @query
-def customer_ranking(m: SalesModel, strategy: str = "distributed") -> DataFrame:
-    """Every customer ranked by lifetime sales: rank, dense rank and quartile."""
+def customer_ranking(m: SalesModel, strategy: str = "distributed", fanout: bool = False) -> DataFrame:
+    """Every customer ranked by lifetime sales: rank, dense rank and quartile.
+
+    ``fanout=True`` gives :func:`customer_ranking_fanout`.
+    """
+    if fanout:
+        return customer_ranking_fanout(m, strategy=strategy)
     stats = m.customer_stats().select("customer_id", "customer_name", "segment", "region", "total_sales")
     ranked = rank_by(
         stats,
@@ -156,8 +173,13 @@ def bucketed_customer_ranking(m: SalesModel) -> DataFrame:
 
 
 @query
-def purchase_sequence(m: SalesModel, strategy: str = "hierarchical") -> DataFrame:
-    """Each customer's lines numbered in date order with a running sales total."""
+def purchase_sequence(m: SalesModel, strategy: str = "hierarchical", fanout: bool = False) -> DataFrame:
+    """Each customer's lines numbered in date order with a running sales total.
+
+    ``fanout=True`` gives :func:`purchase_sequence_fanout`.
+    """
+    if fanout:
+        return purchase_sequence_fanout(m, strategy=strategy)
     lines = m.lines.where(F.col("customer_id").isNotNull())
     seq = running_total(
         lines,
@@ -181,13 +203,14 @@ def purchase_sequence(m: SalesModel, strategy: str = "hierarchical") -> DataFram
 
 
 @query
-def top_ranked_customers(m: SalesModel, max_rank: int = 3) -> DataFrame:
+def top_ranked_customers(m: SalesModel, max_rank: int = 3, fanout: bool = False) -> DataFrame:
     """Customers ranked ``max_rank`` or better by lifetime sales, ties kept.
 
     The rank filter sits directly on the window, so Spark keeps only each
-    partition's leading rows before the single-partition ranking step.
+    partition's leading rows before the single-partition ranking step.  With
+    ``fanout`` the groups are (id, name, segment) of customer rows.
     """
-    stats = m.customer_stats()
+    stats = fanout_stats(m, _BY_NAME) if fanout else m.customer_stats()
     w = Window.orderBy(F.col("total_sales").desc_nulls_last())
     return (
         stats.withColumn("rank", F.rank().over(w))
@@ -197,11 +220,18 @@ def top_ranked_customers(m: SalesModel, max_rank: int = 3) -> DataFrame:
 
 
 @query
-def customer_scorecard(m: SalesModel, strategy: str = "distributed") -> DataFrame:
-    """Orders, mean line value, sales and profit per customer, with two ranks and a quartile."""
-    stats = m.customer_stats().withColumn("avg_order_value", mean_half_up("total_sales", "sales_lines"))
-    ranked = rank_by(stats, "total_sales", ["customer_id"], rank="sales_rank", ntile=("sales_quartile", 4), strategy=strategy)
-    ranked = rank_by(ranked, "total_profit", ["customer_id"], rank="profit_rank", strategy=strategy)
+def customer_scorecard(m: SalesModel, strategy: str = "distributed", fanout: bool = False) -> DataFrame:
+    """Orders, mean line value, sales and profit per customer, with two ranks and a quartile.
+
+    With ``fanout`` there is one row per (id, name, segment, region) of
+    customer rows, with repeated-line totals; the line mean is unchanged.
+    """
+    keys = _BY_REGION if fanout else _BY_ID
+    stats = (fanout_stats(m, _BY_REGION) if fanout else m.customer_stats()).withColumn(
+        "avg_order_value", mean_half_up("total_sales", "sales_lines")
+    )
+    ranked = rank_by(stats, "total_sales", keys, rank="sales_rank", ntile=("sales_quartile", 4), strategy=strategy)
+    ranked = rank_by(ranked, "total_profit", keys, rank="profit_rank", strategy=strategy)
     return ranked.select(
         "customer_id",
         "customer_name",
@@ -218,9 +248,13 @@ def customer_scorecard(m: SalesModel, strategy: str = "distributed") -> DataFram
 
 
 @query
-def top_customers(m: SalesModel, n: int = 5) -> DataFrame:
-    """The ``n`` customers with the largest totals; ties at the cut go to the smaller id."""
-    top = m.customer_stats().orderBy(F.col("total_sales").desc_nulls_last(), F.col("customer_id")).limit(n)
+def top_customers(m: SalesModel, n: int = 5, fanout: bool = False) -> DataFrame:
+    """The ``n`` customers with the largest totals; ties at the cut go to the smaller id.
+
+    With ``fanout`` each id's totals count its lines once per customer row.
+    """
+    stats = fanout_stats(m, _BY_ID) if fanout else m.customer_stats()
+    top = stats.orderBy(F.col("total_sales").desc_nulls_last(), F.col("customer_id")).limit(n)
     w = Window.orderBy(F.col("total_sales").desc_nulls_last())
     return top.select(
         "customer_id",
@@ -235,9 +269,13 @@ def top_customers(m: SalesModel, n: int = 5) -> DataFrame:
 
 
 @query
-def bottom_customers(m: SalesModel, n: int = 5) -> DataFrame:
-    """The ``n`` customers with the smallest totals (NULL first), ranked from the bottom."""
-    bottom = m.customer_stats().orderBy(F.col("total_sales").asc_nulls_first(), F.col("customer_id")).limit(n)
+def bottom_customers(m: SalesModel, n: int = 5, fanout: bool = False) -> DataFrame:
+    """The ``n`` customers with the smallest totals (NULL first), ranked from the bottom.
+
+    With ``fanout`` each id's totals count its lines once per customer row.
+    """
+    stats = fanout_stats(m, _BY_ID) if fanout else m.customer_stats()
+    bottom = stats.orderBy(F.col("total_sales").asc_nulls_first(), F.col("customer_id")).limit(n)
     w = Window.orderBy(F.col("total_sales").asc_nulls_first())
     return bottom.select(
         "customer_id",
@@ -263,9 +301,12 @@ def single_order_customers(m: SalesModel) -> DataFrame:
 
 
 @query
-def customer_gap_to_average(m: SalesModel, strategy: str = "distributed") -> DataFrame:
-    """Customers above the rounded mean total, by how much, ranked among themselves."""
-    stats = m.customer_stats()
+def customer_gap_to_average(m: SalesModel, strategy: str = "distributed", fanout: bool = False) -> DataFrame:
+    """Customers above the rounded mean total, by how much, ranked among themselves.
+
+    With ``fanout`` each id's totals count its lines once per customer row.
+    """
+    stats = fanout_stats(m, _BY_ID) if fanout else m.customer_stats()
     _, _, avg = _mean_of_totals(stats)
     above = stats.where(F.col("total_sales") > avg).select(
         "customer_id",
@@ -306,6 +347,39 @@ def largest_order_per_customer(m: SalesModel) -> DataFrame:
 # --- fan-out parity ----------------------------------------------------------
 
 
+def fanout_stats(m: SalesModel, keys: list[str]) -> DataFrame:
+    """Per group of customer rows (``keys`` start with customer_id): repeated-line totals.
+
+    Joining lines to every customer row of their id counts each line once per
+    row; a group of r rows therefore holds r times the id's sums.  Distinct
+    order counts and per-line means are unchanged by the repetition.  Label
+    columns not in ``keys`` come from the id's label.
+    """
+    rows = m.customers.where(F.col("customer_id").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    per_id = m.customer_orders().groupBy("customer_id").agg(
+        F.sum("order_sales").alias("_s"),
+        F.sum("order_profit").alias("_p"),
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("sales_lines").alias("sales_lines"),
+    )
+    out = rows.join(per_id, "customer_id").select(
+        *keys,
+        (F.col("_s") * F.col("_rows")).cast(TOTAL).alias("total_sales"),
+        (F.col("_p") * F.col("_rows")).cast(TOTAL).alias("total_profit"),
+        "total_orders",
+        (F.col("sales_lines") * F.col("_rows")).alias("sales_lines"),
+    )
+    missing = [c for c in ("customer_name", "segment", "region") if c not in keys]
+    if missing:
+        out = out.join(m.customer_labels.select("customer_id", *missing), "customer_id", "left")
+    return out
+
+
+_BY_ID = ["customer_id"]
+_BY_NAME = ["customer_id", "customer_name", "segment"]
+_BY_REGION = ["customer_id", "customer_name", "segment", "region"]
+
+
 def _customer_line_totals(m: SalesModel) -> DataFrame:
     """Per customer id: summed sales/profit and distinct orders of its lines."""
     return m.customer_orders().groupBy("customer_id").agg(
@@ -375,3 +449,39 @@ def purchase_sequence_fanout(m: SalesModel, strategy: str = "hierarchical") -> D
     return seq.select(
         "customer_id", "customer_name", "order_id", "order_date", "sales", "order_sequence", "running_total"
     )
+
+
+@query
+def customers_above_average_fanout(m: SalesModel) -> DataFrame:
+    """Above-average customers over (id, name, segment) groups of customer rows, lines repeated per row."""
+    return customers_above_average(m, fanout=True)
+
+
+@query
+def top_ranked_customers_fanout(m: SalesModel) -> DataFrame:
+    """Top-ranked (id, name, segment) groups of customer rows, lines repeated per row."""
+    return top_ranked_customers(m, fanout=True)
+
+
+@query
+def customer_scorecard_fanout(m: SalesModel) -> DataFrame:
+    """Scorecard per (id, name, segment, region) of customer rows, lines repeated per row."""
+    return customer_scorecard(m, fanout=True)
+
+
+@query
+def top_customers_fanout(m: SalesModel) -> DataFrame:
+    """The five largest customer ids by totals that repeat lines once per customer row."""
+    return top_customers(m, fanout=True)
+
+
+@query
+def bottom_customers_fanout(m: SalesModel) -> DataFrame:
+    """The five smallest customer ids by totals that repeat lines once per customer row."""
+    return bottom_customers(m, fanout=True)
+
+
+@query
+def customer_gap_to_average_fanout(m: SalesModel) -> DataFrame:
+    """Gap to the rounded mean over customer ids with lines repeated per customer row."""
+    return customer_gap_to_average(m, fanout=True)

@@ -120,3 +120,55 @@ WINDOW w AS (PARTITION BY customer_id ORDER BY order_date ASC NULLS FIRST, order
   sales ASC NULLS FIRST, customer_name ASC NULLS FIRST, segment ASC NULLS FIRST, city ASC NULLS FIRST,
   state ASC NULLS FIRST, region ASC NULLS FIRST, country ASC NULLS FIRST, ship_date ASC NULLS FIRST,
   ship_mode ASC NULLS FIRST, quantity ASC NULLS FIRST, discount ASC NULLS FIRST, profit ASC NULLS FIRST)"""
+
+# --- fan-out variants of the customer reports: aggregates over (line, customer row) pairs ---
+
+_FS_SUMS = """CAST(sum(sales) AS DECIMAL(28,2)) AS total_sales, CAST(sum(profit) AS DECIMAL(28,2)) AS total_profit,
+  count(DISTINCT order_id) AS total_orders, count(sales) AS sales_lines"""
+_FS_NAME = f"fs AS (SELECT customer_id, customer_name, segment, {_FS_SUMS} FROM pairs GROUP BY customer_id, customer_name, segment)"
+_FS_REGION = (
+    f"fs AS (SELECT customer_id, customer_name, segment, region, {_FS_SUMS} FROM pairs "
+    "GROUP BY customer_id, customer_name, segment, region)"
+)
+_FS_ID = f"""fs AS (SELECT p.customer_id, c.customer_name, c.segment, c.region, p.total_sales, p.total_profit,
+  p.total_orders, p.sales_lines
+  FROM (SELECT customer_id, {_FS_SUMS} FROM pairs GROUP BY customer_id) p
+  LEFT JOIN customer_labels c ON p.customer_id = c.customer_id)"""
+_FS_MEAN = "(SELECT sum(total_sales) FROM fs)", "(SELECT count(total_sales) FROM fs)"
+
+CUSTOMERS_ABOVE_AVERAGE_FANOUT_SQL = f"""{FANOUT_WITH}, {_PAIRS}, {_FS_NAME}
+SELECT customer_id, customer_name, segment, total_sales,
+       {ratio(_FS_MEAN[0], _FS_MEAN[1], 2, precision=28)} AS avg_total_sales
+FROM fs WHERE total_sales * {_FS_MEAN[1]} > {_FS_MEAN[0]}"""
+
+TOP_RANKED_CUSTOMERS_FANOUT_SQL = f"""{FANOUT_WITH}, {_PAIRS}, {_FS_NAME}
+SELECT * FROM (SELECT customer_id, customer_name, segment, total_orders, total_sales,
+  rank() OVER (ORDER BY total_sales DESC NULLS LAST) AS "rank" FROM fs) WHERE "rank" <= 3"""
+
+CUSTOMER_SCORECARD_FANOUT_SQL = f"""{FANOUT_WITH}, {_PAIRS}, {_FS_REGION}
+SELECT customer_id, customer_name, segment, region, total_orders,
+  {ratio('total_sales', 'sales_lines', 2, precision=28)} AS avg_order_value,
+  total_sales, total_profit,
+  rank() OVER (ORDER BY total_sales DESC NULLS LAST) AS sales_rank,
+  rank() OVER (ORDER BY total_profit DESC NULLS LAST) AS profit_rank,
+  ntile(4) OVER (ORDER BY total_sales DESC NULLS LAST, customer_id ASC NULLS FIRST, customer_name ASC NULLS FIRST,
+                 segment ASC NULLS FIRST, region ASC NULLS FIRST) AS sales_quartile
+FROM fs"""
+
+TOP_CUSTOMERS_FANOUT_SQL = f"""{FANOUT_WITH}, {_PAIRS}, {_FS_ID},
+top AS (SELECT * FROM fs ORDER BY total_sales DESC NULLS LAST, customer_id ASC LIMIT 5)
+SELECT customer_id, customer_name, segment, region, total_orders AS orders, total_sales, total_profit,
+  rank() OVER (ORDER BY total_sales DESC NULLS LAST) AS "rank" FROM top"""
+
+BOTTOM_CUSTOMERS_FANOUT_SQL = f"""{FANOUT_WITH}, {_PAIRS}, {_FS_ID},
+bottom AS (SELECT * FROM fs ORDER BY total_sales ASC NULLS FIRST, customer_id ASC LIMIT 5)
+SELECT customer_id, customer_name, segment, total_orders AS orders, total_sales,
+  rank() OVER (ORDER BY total_sales ASC NULLS FIRST) AS rank_from_bottom FROM bottom"""
+
+_FS_ROUNDED = ratio(_FS_MEAN[0], _FS_MEAN[1], 2, precision=28)
+CUSTOMER_GAP_TO_AVERAGE_FANOUT_SQL = f"""{FANOUT_WITH}, {_PAIRS}, {_FS_ID},
+above AS (SELECT customer_id, customer_name, segment, total_sales, {_FS_ROUNDED} AS avg_customer_sales
+          FROM fs WHERE total_sales > {_FS_ROUNDED})
+SELECT customer_id, customer_name, segment, total_sales, avg_customer_sales,
+  CAST(total_sales - avg_customer_sales AS DECIMAL(28,2)) AS above_avg_by,
+  rank() OVER (ORDER BY total_sales DESC NULLS LAST) AS "rank" FROM above"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import TOTAL, mean_half_up, ratio_half_up
 from ledgerline.operators.ranking import global_row_number, rank_by
-from ledgerline.plans.customers import customer_totals
+from ledgerline.plans.customers import customer_totals, customer_totals_fanout
 from ledgerline.plans.model import SalesModel, query
 from ledgerline.plans.sales import category_profitability, regional_performance, yearly_trend
 
@@ -94,9 +94,13 @@ def _median(values: DataFrame, col: str):
 
 
 @query
-def customer_value_summary(m: SalesModel) -> DataFrame:
-    """How concentrated revenue is: mean and median customer totals, share above the mean."""
-    totals = customer_totals(m).where(F.col("total_sales").isNotNull()).select("total_sales")
+def customer_value_summary(m: SalesModel, fanout: bool = False) -> DataFrame:
+    """How concentrated revenue is: mean and median customer totals, share above the mean.
+
+    With ``fanout`` the totals are those of ``customer_totals_fanout``.
+    """
+    source = customer_totals_fanout(m) if fanout else customer_totals(m)
+    totals = source.where(F.col("total_sales").isNotNull()).select("total_sales")
     stats = totals.agg(F.sum("total_sales").alias("s"), F.count(F.lit(1)).alias("n"))
     total, count = stats.select("s").scalar(), stats.select("n").scalar()
     is_above = F.col("total_sales") * count > total
@@ -162,3 +166,9 @@ def revenue_concentration(m: SalesModel, groups: int = 10) -> DataFrame:
         ratio_half_up("total_sales", "_all", 1, factor=100).alias("share_pct"),
         ratio_half_up("_run", "_all", 1, factor=100).alias("cumulative_pct"),
     )
+
+
+@query
+def customer_value_summary_fanout(m: SalesModel) -> DataFrame:
+    """Revenue concentration over (id, name, segment) totals that repeat lines per customer row."""
+    return customer_value_summary(m, fanout=True)

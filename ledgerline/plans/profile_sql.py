@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ledgerline.plans.model_sql import (
+    CUSTOMER_ROWS_CTE,
     CUSTOMERS_SQL,
     LINES_CTE,
     MODEL_WITH,
@@ -31,9 +32,8 @@ SELECT s.n AS lines, {ratio('s.s', 's.n', 2, precision=28)} AS avg_sales,
   s.mx AS max_sales
 FROM s, a"""
 
-CUSTOMER_VALUE_SUMMARY_SQL = f"""{MODEL_WITH},
-t AS (SELECT total_sales AS v FROM customer_stats WHERE total_sales IS NOT NULL),
-s AS (SELECT count(*) AS n, sum(v) AS s, max(v) AS mx FROM t),
+# Summary of a set of customer totals ``t(v)``; shared by the plain and fan-out forms.
+_VALUE_SUMMARY_TAIL = f"""s AS (SELECT count(*) AS n, sum(v) AS s, max(v) AS mx FROM t),
 a AS (SELECT count(*) AS above, sum(v) AS above_sales FROM t, s WHERE t.v * s.n > s.s),
 med AS (SELECT v, row_number() OVER (ORDER BY v) AS pos FROM t),
 m AS (SELECT {ratio('sum(v)', 'count(*)', 2, precision=28)} AS median_total FROM med, s
@@ -44,6 +44,17 @@ SELECT s.n AS customers, {ratio('s.s', 's.n', 2, precision=28)} AS avg_total, m.
   {ratio('s.mx * s.n', 's.s', 1)} AS top_to_avg_ratio
 FROM s, a, m"""
 
+CUSTOMER_VALUE_SUMMARY_SQL = f"""{MODEL_WITH},
+t AS (SELECT total_sales AS v FROM customer_stats WHERE total_sales IS NOT NULL),
+{_VALUE_SUMMARY_TAIL}"""
+
+CUSTOMER_VALUE_SUMMARY_FANOUT_SQL = f"""{MODEL_WITH}, {CUSTOMER_ROWS_CTE},
+pairs AS (SELECT l.*, c.customer_name AS row_name, c.segment AS row_segment FROM lines l
+          JOIN customer_rows c ON l.customer_id = c.customer_id),
+t AS (SELECT CAST(sum(sales) AS DECIMAL(28,2)) AS v FROM pairs GROUP BY customer_id, row_name, row_segment
+      HAVING sum(sales) IS NOT NULL),
+{_VALUE_SUMMARY_TAIL}"""
+
 TOTALS_RECONCILIATION_SQL = f"""{MODEL_WITH},
 v AS (
   SELECT 'lines' AS "view", CAST(sum(sales) AS DECIMAL(28,2)) AS total_sales FROM lines
@@ -66,3 +77,4 @@ SELECT decile, customers, total_sales,
   {ratio('total_sales', '(SELECT sum(total_sales) FROM t)', 1, factor=100)} AS share_pct,
   {ratio('sum(total_sales) OVER (ORDER BY decile)', '(SELECT sum(total_sales) FROM t)', 1, factor=100)} AS cumulative_pct
 FROM g"""
+

@@ -54,8 +54,13 @@ def _grouped_with_orders(df: DataFrame, keys: list[str], extra=()) -> DataFrame:
 
 
 @query
-def category_profitability(m: SalesModel) -> DataFrame:
-    """Orders, units, sales, profit and margin per category and sub-category of the product label."""
+def category_profitability(m: SalesModel, fanout: bool = False) -> DataFrame:
+    """Orders, units, sales, profit and margin per category and sub-category of the product label.
+
+    ``fanout=True`` gives :func:`category_profitability_fanout`.
+    """
+    if fanout:
+        return category_profitability_fanout(m)
     g = _grouped_with_orders(m.lines_with_product_label(), ["category", "sub_category"])
     return g.select(
         "category",
@@ -148,8 +153,13 @@ def _regional(lines: DataFrame, region: str) -> DataFrame:
 
 
 @query
-def regional_performance(m: SalesModel) -> DataFrame:
-    """Customers, orders, sales and profit per sales region, each line in its own region."""
+def regional_performance(m: SalesModel, fanout: bool = False) -> DataFrame:
+    """Customers, orders, sales and profit per sales region, each line in its own region.
+
+    ``fanout=True`` gives :func:`regional_performance_fanout`.
+    """
+    if fanout:
+        return regional_performance_fanout(m)
     return _regional(m.lines, "sale_region")
 
 
