@@ -177,3 +177,29 @@ def test_empty_input(spark):
     m = SalesModel(spark.createDataFrame([], RAW_SCHEMA))
     assert C.customer_ranking(m).count() == 0
     assert P.row_counts(m).count() == 4
+
+
+def test_fanout_reproduces_repeated_lines(model):
+    above = C.customers_above_average(model, fanout=True).collect()
+    assert {r.customer_id for r in above} == {"C1", "C2"} and {r.avg_total_sales for r in above} == {Decimal("241.84")}
+    assert {r.customer_id for r in C.customer_gap_to_average(model, fanout=True).collect()} == {"C1", "C2"}
+    ranking = C.customer_ranking(model, fanout=True).collect()
+    got = sorted((r.sales_rank, r.dense_rank, r.quartile, r.customer_id, r.region) for r in ranking)
+    assert got == [
+        (1, 1, 1, "C1", "West"), (2, 2, 1, "C2", "South"), (3, 3, 2, "C1", "East"), (4, 4, 2, "C3", "East"),
+        (4, 4, 3, "C4", "Central"), (6, 5, 3, "C5", "South"), (7, 6, 4, "C6", "West"),
+    ]
+    assert {r.customer_id for r in C.top_ranked_customers(model, fanout=True).collect()} == {"C1", "C2", "C3", "C4"}
+    card = C.customer_scorecard(model, fanout=True).where("customer_id = 'C1'").collect()
+    assert len(card) == 2 and {r.avg_order_value for r in card} == {Decimal("83.33")}
+    assert [r.customer_id for r in C.top_customers(model, 3, fanout=True).orderBy("rank").collect()] == ["C1", "C2", "C3"]
+    assert [r.customer_id for r in C.bottom_customers(model, 3, fanout=True).orderBy("rank_from_bottom").collect()] == [
+        "C6", "C5", "C3"
+    ]
+    cat = {(r.category, r.sub_category): r for r in S.category_profitability(model, fanout=True).collect()}
+    assert cat[("Home", "Lighting")].total_sales == Decimal("800.00")
+    assert cat[("Office", "Samples")].profit_margin_pct is None
+    regions = by(S.regional_performance(model, fanout=True), "region", "total_sales")
+    assert regions == {
+        "West": (Decimal("500.00"),), "East": (Decimal("450.00"),), "South": (Decimal("301.01"),), "Central": (Decimal("200.00"),)
+    }
