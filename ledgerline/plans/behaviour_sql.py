@@ -47,3 +47,14 @@ sc AS (SELECT *, CAST(6 - ntile(5) OVER (ORDER BY recency_days ASC, customer_id)
 SELECT customer_id, recency_days, frequency, monetary, r_score, f_score, m_score,
   CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm
 FROM sc"""
+
+CUSTOMER_CHURN_FLAGS_SQL = f"""{MODEL_WITH}, {_DL},
+days AS (SELECT DISTINCT customer_id, order_date FROM dl),
+gaps AS (SELECT customer_id, order_date,
+           order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap FROM days),
+per AS (SELECT customer_id, max(order_date) AS last_order_date, CAST(max(gap) AS INTEGER) AS max_gap_days
+        FROM gaps GROUP BY customer_id HAVING count(*) >= 2)
+SELECT customer_id, last_order_date,
+  CAST((SELECT max(order_date) FROM lines) - last_order_date AS INTEGER) AS days_since_last, max_gap_days,
+  CAST((SELECT max(order_date) FROM lines) - last_order_date AS INTEGER) > max_gap_days AS overdue
+FROM per"""
