@@ -4,8 +4,8 @@ The library turns a flat export of store order lines into a small sales model
 (customers, products, order lines) and answers the usual questions about it:
 customer lifetime value and rankings, category margins, yearly and regional
 totals, data-quality reports, correction merges, streaming ingest and a few
-models.  Every job is a Spark DataFrame plan; nothing but single values (a
-stream's progress mark, an emptiness check) is collected to the Spark driver.
+models.  Every job is a Spark DataFrame plan; nothing but a few small values (a
+stream's progress mark and micro-batch ids, emptiness checks) reaches the Spark driver.
 
 Sub-packages:
 
