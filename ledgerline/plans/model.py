@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import parse_date
 from ledgerline.functions.money import TOTAL, to_cents
-from ledgerline.sources.tables import Files, read_raw, read_source, table_path
+from ledgerline.sources.tables import Files, read_raw, table_path
 
 LINE_KEY = [
     "order_id",
@@ -230,6 +230,5 @@ __all__ = [
     "line_fields",
     "product_labels",
     "query",
-    "read_source",
     "smallest_tuple",
 ]
