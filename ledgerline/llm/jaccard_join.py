@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.runs import runs
+from ledgerline.llm.runs import runs, spanning_links
 from ledgerline.operators.components import component_roots
 from ledgerline.sources.tables import pin
 
@@ -109,19 +109,8 @@ def _links(percent: int):
             size = np.array([len(s) for s in sets])
             common = _common(sets)
             near = 100 * common >= percent * (size[:, None] + size - common)
-            left, a, b = np.ones(len(sets), bool), [], []
-            for start in range(len(sets)):
-                front = [start] if left[start] else []
-                left[start] = False
-                while front:
-                    at = front.pop()
-                    new = np.flatnonzero(near[at] & left)
-                    left[new] = False
-                    a += [nodes[at]] * len(new)
-                    b += nodes[new].tolist()
-                    front += new.tolist()
-            if a:
-                yield pd.DataFrame({"a": a, "b": b})
+            a, b = spanning_links(near)
+            yield pd.DataFrame({"a": nodes[a], "b": nodes[b]})
 
     return link
 

@@ -29,3 +29,21 @@ def runs(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFr
             held.append(batch.iloc[start:end])
     if held:
         yield pd.concat(held)
+
+
+def spanning_links(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the links in a matrix, just enough to connect the rows that they connect."""
+    left, a, b = np.ones(len(near), bool), [], []
+    for start in range(len(near)):
+        if not left[start]:
+            continue
+        left[start] = False
+        front = [start]
+        while front:
+            at = front.pop()
+            new = np.flatnonzero(near[at] & left)
+            left[new] = False
+            a += [at] * len(new)
+            b += new.tolist()
+            front += new.tolist()
+    return np.array(a, np.int64), np.array(b, np.int64)
