@@ -5,11 +5,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.llm.decontamination import find_benchmark_text
+from ledgerline.llm.embedding_dups import link_near_vectors
+from ledgerline.llm.jaccard_join import near_duplicate_groups
+from ledgerline.llm.licenses import find_licenses
 from ledgerline.llm.line_dedup import remove_repeated_lines
+from ledgerline.llm.passage_dedup import remove_repeated_passages
+from ledgerline.llm.personal_data import find_personal_data
 from ledgerline.llm.piece_encoding import encoding_digests
 from ledgerline.llm.token_counts import count_tokens
+from ledgerline.llm.toxicity import score_toxicity
 from ledgerline.sources.tables import read_source
 
 
@@ -37,3 +44,36 @@ def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of the benchmark."""
     return find_benchmark_text(read_source(spark, folder, "documents"), read_source(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out from training, to measure by."""
+    docs, labels = (read_source(spark, folder, t) for t in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    scores = score_toxicity(docs, labels.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence families that each document names."""
+    return find_licenses(read_source(spark, folder, "documents"))
+
+
+def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of documents: 85 per cent of four-word shingles in common."""
+    return near_duplicate_groups(read_source(spark, folder, "documents"), width=4, percent=85)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, payment cards and telephone numbers in every document."""
+    return find_personal_data(read_source(spark, folder, "documents"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9."""
+    return link_near_vectors(read_source(spark, folder, "embeddings"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that the corpus repeats."""
+    return remove_repeated_passages(read_source(spark, folder, "documents"))
