@@ -139,7 +139,10 @@ def near_duplicate_groups(
         .agg(F.min(F.struct("id", "h")).alias("doc"), F.min("id").alias("least"), F.any_value("firsts").alias("firsts"))
     )
     entries = nodes.select("node", "doc", F.explode("firsts").alias("first"))
-    groups = entries.groupBy("first").agg(F.count("*").alias("members")).where("members > 1")
+    who = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"who{i}") for i in range(2)]
+    groups = entries.groupBy("first").agg(F.count("*").alias("members"), *who).where("members > 1")
+    # Near copies meet under many groups of orders: documents that met once needn't be sent again.
+    groups = groups.groupBy("members", "who0", "who1").agg(F.min("first").alias("first")).select("first", "members")
     candidates = pin(entries.join(groups, "first"))
     wanted = candidates.select("node", F.col("doc.id").alias("id"), F.col("doc.h").alias("h")).distinct()
     texts = keyed.join(wanted, (keyed["h"] == wanted["h"]) & keyed["id"].eqNullSafe(wanted["id"])).select("node", "text")
