@@ -186,6 +186,8 @@ def remove_repeated_passages(
     for level, reach in enumerate(REACH):
         items = source.mapInPandas(_parse(length, reach), schema)
         again = items.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+        # Read from files, a very common phrase can be split among tasks when joined.
+        again = kept(again, f"again-{level}")
         known = kept(items.join(again, "core"), f"phrases-{level}")
         alike = known.groupBy("core", "full").agg(F.count("*").alias("n"), F.min(F.struct("doc", "span")).alias("one"))
         alike = kept(alike, f"alike-{level}")
