@@ -164,7 +164,8 @@ def near_duplicate_groups(
     names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     named = roots.join(names, "root").select("node", "component_id")
     single = nodes.select("node", "least").join(named, "node", "left")
-    labels = single.select("node", F.coalesce("component_id", "least").alias("component_id"))
+    # Pinned, so that the rows of a text with very many copies can be split among tasks when joined.
+    labels = pin(single.select("node", F.coalesce("component_id", "least").alias("component_id")))
     return signed.join(labels, "node", "left").select(
         F.col("id").alias("doc_id"),
         F.col("n").alias("n_shingles"),
