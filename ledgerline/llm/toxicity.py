@@ -164,17 +164,23 @@ def _slip_in(word: str, seed: int) -> str:
 
 def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Fit landmarks, machine and calibration on labelled documents."""
-    docs = [_split(t) for t in texts]
+    once: dict[str, str] = {}
+    docs = [[once.setdefault(w, w) for w in _split(t)] for t in texts]
     keep = [i for i, d in enumerate(docs) if d]
     docs, y = [docs[i] for i in keep], np.array([toxic[i] for i in keep]) > 0
     if not y.any() or y.all():
         prior = float(np.mean(np.array(toxic) > 0)) if toxic else 0.0
         return ToxicityModel(Landmarks.of(["a"]), np.zeros(1), 0.0, 0.0, 4.0 if prior == 1 else -4.0)
     plain = lambda w: w.strip(".,;:!?()\"'").lower()
+    # Stems count as well as whole words: insults are also built by adding endings.
+    held = lambda d: {w[:n] for w in set(map(plain, d)) for n in (*STEMS, None) if len(w) > 2}
     bad, good = Counter(), Counter()
     for d, t in zip(docs, y, strict=True):
-        # Stems count as well as whole words: insults are also built by adding endings.
-        (bad if t else good).update({w[:n] for w in set(map(plain, d)) for n in (*STEMS, None) if len(w) > 2})
+        if t:
+            bad.update(held(d))
+    for d, t in zip(docs, y, strict=True):
+        if not t:
+            good.update(held(d) & bad.keys())
     rate = {w: (n + 0.5) / (y.sum() + 1) / ((good[w] + 0.5) / ((~y).sum() + 1)) for w, n in bad.items()}
     worth = {w: math.sqrt(bad[w]) * math.log(r) for w, r in rate.items()}
     telling: list[str] = []
