@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 US_DATE = "M/d/yyyy"
 ISO_DATE = "yyyy-MM-dd"
 DATE_FORMATS = (US_DATE, ISO_DATE)
+# Digits each layout takes; the parser alone would let 001/5/2021 pass.
+_FORMS = {US_DATE: r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", ISO_DATE: r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"}
 
 
 def _col(c: Column | str) -> Column:
@@ -23,7 +25,9 @@ def _col(c: Column | str) -> Column:
 
 def parses_as(c: Column | str, fmt: str) -> Column:
     """The trimmed text read strictly as ``fmt``; NULL when it is not a real date."""
-    return F.try_to_date(F.trim(_col(c)), fmt)
+    text = F.trim(_col(c))
+    parsed = F.try_to_date(text, fmt)
+    return F.when(text.rlike(_FORMS[fmt]), parsed) if fmt in _FORMS else parsed
 
 
 def parse_date(c: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:

@@ -36,4 +36,5 @@ def name_key(c: Column | str) -> Column:
     the same key.
     """
     folded = _fold_name(_col(c))
-    return F.trim(F.regexp_replace(folded, r"\s+", " "))
+    # (?U): also blanks beyond ASCII, such as the non-breaking space.
+    return F.trim(F.regexp_replace(folded, r"(?U)\s+", " "))

@@ -5,8 +5,8 @@ them with Spark's distributed CSV source: Latin-1 text, a header line per
 file, ``"`` quoting with doubled inner quotes.  Header names are normalised
 (trimmed, lower-cased, blanks and hyphens to ``_``) and must name the 21
 record fields; numbers are cast to their raw types and dates stay text, as in
-the raw table.  Records that do not parse into 21 fields are returned in a
-separate malformed-record column instead of failing the read.
+the raw table.  What is wrong with a record is said in a column of its own
+instead of failing the read.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerline.functions.text import normalize_header_name
 from ledgerline.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA
 
 CORRUPT = "_malformed"
@@ -41,35 +42,36 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 def read_sales_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
     """Read CSV export files at ``path`` into typed record columns (plus ``_malformed``).
 
-    The header of the first file names the columns; it must normalise to the
-    21 record fields.  Each file's header line is skipped.  Spark refuses a
-    query on raw CSV that reads ``_malformed`` alone; select it together with
-    another column (or write the result first).
+    Each file's own header says which column is which, in any order.
+    ``_malformed`` says what is wrong with a record: the whole record if it has
+    another number of fields, the columns whose numbers can't be read (they are
+    NULL), or that its file has no header naming the 21 record fields.
     """
-    header = (
-        spark.read.option("header", True)
-        .option("encoding", encoding)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    names = normalize_columns(header).columns
-    if names != RECORD_COLUMNS:
-        raise ValueError(f"unexpected CSV layout: {names}")
-    text_schema = StructType(
-        [StructField(c, StringType()) for c in RECORD_COLUMNS] + [StructField(CORRUPT, StringType())]
-    )
-    rows = (
-        spark.read.option("header", True)
-        .option("encoding", encoding)
+    places = [f"_c{i}" for i in range(len(RECORD_COLUMNS))]
+    schema = StructType([StructField(c, StringType()) for c in [*places, CORRUPT]])
+    lines = (
+        spark.read.option("encoding", encoding)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
-        .schema(text_schema)
+        .schema(schema)
         .csv(path)
+        .select(F.col("_metadata.file_path").alias("_file"), F.array(*places).alias("_values"), CORRUPT)
+    )
+    names = F.transform("_values", normalize_header_name)
+    is_header = F.coalesce(F.sort_array(names) == F.array(*map(F.lit, sorted(RECORD_COLUMNS))), F.lit(False))
+    headers = lines.where(is_header).groupBy("_file").agg(F.first(names).alias("_names"))
+    rows = lines.where(~is_header).join(headers, "_file", "left")
+    text = {c: F.get("_values", F.array_position("_names", c).cast("int") - 1) for c in RECORD_COLUMNS}
+    typed, unread = [], []
+    for f in RECORD_SCHEMA.fields:
+        value = text[f.name].try_cast(f.dataType)
+        typed.append(value.alias(f.name))
+        unread.append(F.when(text[f.name].isNotNull() & value.isNull(), F.lit(f.name)))
+    wrong = F.concat_ws(", ", *unread)
+    problem = (
+        F.when(F.col("_names").isNull(), F.lit("no header with the record fields"))
+        .when(F.col(CORRUPT).isNotNull(), F.col(CORRUPT))
+        .when(wrong != "", F.concat(F.lit("unreadable: "), wrong))
     )
-    typed = [
-        (F.col(f.name).try_cast(f.dataType) if not isinstance(f.dataType, StringType) else F.col(f.name)).alias(f.name)
-        for f in RECORD_SCHEMA.fields
-    ]
-    return rows.select(*typed, CORRUPT)
+    return rows.select(*typed, problem.alias(CORRUPT))

@@ -4,8 +4,8 @@ Export files arrive as lines of Latin-1 bytes (``export_lines``: file name,
 line number, bytes).  Line 1 of a file is its header; a file whose normalised
 header is not exactly the 21 record fields in order is rejected whole.  Other
 lines are CSV records (``"`` quoting, doubled inner quotes).  Parsing is done
-with Spark column expressions - a regular expression splits each line into
-fields - so the work runs in the JVM and spreads by line.  The only shuffle
+with Spark's own CSV function, so the work runs in the JVM, spreads by line and
+takes fields of any length.  The only shuffle
 groups lines by file to attach the header check; a file holds at most a few
 hundred lines.
 
@@ -41,7 +41,7 @@ from ledgerline.sources.tables import (
 
 # One CSV field after a separating comma: quoted (with doubled inner quotes),
 # unquoted, or empty.
-_FIELD = r',("(?:[^"]|"")*"|[^,"][^,]*|)'
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
 
 _NUMERIC_TYPES = {
     "row_id": LongType(),
@@ -64,11 +64,6 @@ def csv_tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
 
 
-def well_formed(text: Column, tokens: Column) -> Column:
-    """True when the fields re-join into the whole line (no stray or unterminated quote)."""
-    return F.array_join(tokens, ",") == text
-
-
 def unquote(tokens: Column) -> Column:
     """Field values from raw fields: enclosing quotes removed, doubled quotes kept as one."""
     return F.transform(
@@ -122,12 +117,16 @@ def _record_checks(lines: DataFrame) -> DataFrame:
     data = lines.where(
         F.col("_file_ok") & (F.col("line_no") > 1) & ~F.col("text").rlike(r"^\s*$")
     )
-    tokens = data.select("file_name", "line_no", "text", csv_tokens(F.col("text")).alias("_tokens"))
-    with_fields = tokens.select(
+    schema = ", ".join([*(f"{c} string" for c in RECORD_COLUMNS), "_bad string"])
+    options = {"escape": '"', "columnNameOfCorruptRecord": "_bad", "mode": "PERMISSIVE"}
+    parsed = data.select("file_name", "line_no", "text", F.from_csv("text", schema, options).alias("_r"))
+    quotes = F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))
+    with_fields = parsed.select(
         "file_name",
         "line_no",
-        well_formed(F.col("text"), F.col("_tokens")).alias("_well_formed"),
-        unquote(F.col("_tokens")).alias("_f"),
+        (quotes % 2 == 0).alias("_well_formed"),
+        F.col("_r._bad").isNull().alias("_complete"),
+        F.array(*[F.col(f"_r.{c}") for c in RECORD_COLUMNS]).alias("_f"),
     )
     values = {c: F.nullif(F.get(F.col("_f"), i), F.lit("")) for i, c in enumerate(RECORD_COLUMNS)}
     bad_number = [
@@ -136,7 +135,7 @@ def _record_checks(lines: DataFrame) -> DataFrame:
     ]
     reason = (
         F.when(~F.col("_well_formed"), F.lit("unterminated_quote"))
-        .when(F.size("_f") != len(RECORD_COLUMNS), F.lit("field_count"))
+        .when(~F.col("_complete"), F.lit("field_count"))
         .otherwise(F.coalesce(*bad_number))
     )
     return with_fields.select("file_name", "line_no", "_f", reason.alias("reason"))

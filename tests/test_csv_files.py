@@ -27,6 +27,23 @@ def test_read_sales_csv(spark, workdir):
     assert rows[1]._malformed is None and rows[3]._malformed is not None
 
 
+def test_each_file_has_its_own_layout(spark, workdir):
+    swapped = HEADER.replace("Sales", "?").replace("Profit", "SALES").replace("?", "profit")
+    record = "{},O,1/5/2021,,,C,A,,,,,,,P,,,Pen,{},2,0,{}"
+    for name, lines in {
+        "a": [HEADER, record.format(1, "10", "3"), record.format(2, "ten", "3")],
+        "b": [swapped, record.format(3, "3", "10")],
+        "c": ["Some,Other,File", record.format(4, "10", "3")],
+    }.items():
+        with open(f"{workdir}/{name}.csv", "w") as fh:
+            fh.write("\n".join(lines))
+    rows = {r.row_id: r for r in read_sales_csv(spark, workdir).collect()}
+    assert (rows[1].sales, rows[1].profit, rows[1]._malformed) == (10, 3, None)
+    assert (rows[3].sales, rows[3].profit, rows[3]._malformed) == (10, 3, None)
+    assert rows[2].sales is None and rows[2]._malformed == "unreadable: sales"
+    assert "no header" in rows[None]._malformed
+
+
 def test_normalize_columns(spark):
     df = spark.createDataFrame([(1, 2)], "` Sub-Category ` int, `Order ID` int")
     assert normalize_columns(df).columns == ["sub_category", "order_id"]

@@ -102,3 +102,9 @@ def test_connected_components_equal_union_find(spark):
         spark.createDataFrame(links, "entity string, key string"),
     )
     assert {r.entity: r.component for r in got.collect()} == _union_find(entities, links)
+
+
+def test_a_long_chain_is_one_component(spark):
+    ids = spark.range(300).selectExpr("id as entity")
+    links = ids.selectExpr("entity", "explode(array(entity, entity + 1)) as key")
+    assert {r.component for r in connected_components(ids, links).collect()} == {0}
