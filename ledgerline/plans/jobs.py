@@ -46,37 +46,39 @@ def load_raw_into(raw: DataFrame, namespace: str) -> None:
     write_table(raw.select(*RAW_COLUMNS), namespace, RAW_TABLE, replace=True)
 
 
-def model_row_counts(spark: SparkSession, namespace: str) -> DataFrame:
+def model_row_counts(raw: DataFrame, namespace: str) -> DataFrame:
     """Row counts of the raw table and the three model tables as they stand."""
-    return counts_of([(name, read_table(spark, namespace, name)) for name in (RAW_TABLE, *MODEL_TABLES)])
+    spark = raw.sparkSession
+    return counts_of([(RAW_TABLE, raw), *((name, read_table(spark, namespace, name)) for name in MODEL_TABLES)])
 
 
-def build_model_into(spark: SparkSession, namespace: str, replace: bool = False) -> DataFrame:
-    """Create each model table from the namespace's raw table where absent (or always, with ``replace``).
+def build_model_into(raw: DataFrame, namespace: str, replace: bool = False) -> DataFrame:
+    """Create each model table from ``raw`` where absent (or always, with ``replace``).
 
     Safe to rerun after a stop: a table is complete or absent, never partial.
     """
-    raw = read_table(spark, namespace, RAW_TABLE)
     for name in MODEL_TABLES:
-        if replace or not table_exists(spark, namespace, name):
+        if replace or not table_exists(raw.sparkSession, namespace, name):
             write_table(_BUILDERS[name](raw), namespace, name, replace=replace)
-    return model_row_counts(spark, namespace)
+    return model_row_counts(raw, namespace)
 
 
-def build_sales_model(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
-    """Entry job: create the customers, products and order_lines tables where absent; report row counts.
+def current_raw(spark: SparkSession, folder: str, namespace: str) -> DataFrame:
+    """The namespace's raw table if it has one of its own, else that of ``folder``, read in place."""
+    if table_exists(spark, namespace, RAW_TABLE):
+        return read_table(spark, namespace, RAW_TABLE).select(*RAW_COLUMNS)
+    return read_raw(spark, folder)
 
-    The raw table is loaded from ``folder`` when the namespace has none.
-    """
+
+def build_sales_model(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Entry job: create the customers, products and order_lines tables where absent; report row counts."""
     ns = _namespace(spark, namespace, "sales-model")
-    if not table_exists(spark, ns, RAW_TABLE):
-        load_raw_into(read_raw(spark, folder), ns)
-    return build_model_into(spark, ns)
+    return build_model_into(current_raw(spark, folder, ns), ns)
 
 
 def restart_model_build(spark: SparkSession, namespace: str) -> DataFrame:
     """Rerun the model build over a namespace whose previous build may have stopped midway."""
-    return build_model_into(spark, namespace)
+    return build_model_into(read_table(spark, namespace, RAW_TABLE), namespace)
 
 
 def reload_raw_and_rebuild(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
@@ -84,7 +86,7 @@ def reload_raw_and_rebuild(spark: SparkSession, folder: str, namespace: str | No
     ns = _namespace(spark, namespace, "reload")
     build_sales_model(spark, folder, ns)
     load_raw_into(read_raw(spark, folder, "late_rows"), ns)
-    return build_model_into(spark, ns, replace=True)
+    return build_model_into(read_table(spark, ns, RAW_TABLE), ns, replace=True)
 
 
 def _model_table(spark: SparkSession, folder: str, name: str, namespace: str | None) -> DataFrame:
@@ -108,10 +110,11 @@ def order_lines_table(spark: SparkSession, folder: str, namespace: str | None =
     return _model_table(spark, folder, "order_lines", namespace)
 
 
-def model_from_namespace(spark: SparkSession, namespace: str) -> SalesModel:
-    """A :class:`SalesModel` over the tables a model build wrote."""
+def model_from_namespace(raw: DataFrame, namespace: str) -> SalesModel:
+    """A :class:`SalesModel` over the tables that a model build wrote from ``raw``."""
+    spark = raw.sparkSession
     return SalesModel(
-        read_table(spark, namespace, RAW_TABLE),
+        raw,
         lines=read_table(spark, namespace, "order_lines"),
         customers=read_table(spark, namespace, "customers"),
         products=read_table(spark, namespace, "products"),
@@ -140,9 +143,31 @@ REPORTS = {
     "cohort_retention": behaviour.cohort_retention,
     "dataset_profile": profile.dataset_profile,
     "totals_reconciliation": profile.totals_reconciliation,
+    "lines_above_average": customers.lines_above_average,
+    "purchase_sequence": customers.purchase_sequence,
+    "top_ranked_customers": customers.top_ranked_customers,
+    "line_value_summary": profile.line_value_summary,
+    "customer_value_summary": profile.customer_value_summary,
+    "revenue_concentration": profile.revenue_concentration,
+    "customer_category_mix": sales.customer_category_mix,
+    "top_products_per_category": sales.top_products_per_category,
+    "largest_orders_by_category": sales.largest_orders_by_category,
+    "region_category_matrix": sales.region_category_matrix,
+    "state_performance": sales.state_performance,
+    "discount_profitability": sales.discount_profitability,
+    "customer_order_intervals": behaviour.customer_order_intervals,
+    "new_vs_returning_by_month": behaviour.new_vs_returning_by_month,
 }
 
 
+def check_counts(counts: DataFrame) -> None:
+    """Stop a run whose model cannot come from its raw table: no table may outgrow it, none may be empty alone."""
+    rows = {r.tbl: r.rows for r in counts.collect()}
+    for name in MODEL_TABLES:
+        if rows[name] > rows[RAW_TABLE] or (rows[name] == 0) != (rows[RAW_TABLE] == 0):
+            raise RuntimeError(f"{name} has {rows[name]} rows for {rows[RAW_TABLE]} raw ones: rebuild the model")
+
+
 def full_sales_report(
     spark: SparkSession, folder: str, namespace: str | None = None, parallel_reports: int = 4
 ) -> DataFrame:
@@ -157,7 +182,8 @@ def full_sales_report(
     ns = _namespace(spark, namespace, "sales-report")
     counts = build_sales_model(spark, folder, ns)
     write_table(counts, f"{ns}/reports", "row_counts", replace=True)
-    model = model_from_namespace(spark, ns)
+    check_counts(read_table(spark, f"{ns}/reports", "row_counts"))
+    model = model_from_namespace(current_raw(spark, folder, ns), ns)
 
     def write_report(item):
         name, report = item
@@ -205,14 +231,12 @@ def quarantine_invalid_rows_job(spark: SparkSession, folder: str, namespace: str
 def merge_late_rows_job(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
     """Upsert the correction batch into the current record table and return the new table.
 
-    The merged table replaces the old one in a single rename, so readers see
-    the old or the new version, never a mix.
+    The merged table becomes current only once it is complete, so readers see
+    the old or the new version, never a mix, and a rerun starts from the last
+    merged one.
     """
     ns = _namespace(spark, namespace, "records")
-    if not table_exists(spark, ns, RAW_TABLE):
-        load_raw_into(read_raw(spark, folder), ns)
-    merged = latest_versions(read_table(spark, ns, RAW_TABLE), read_raw(spark, folder, "late_rows"))
-    # The new version is fully written to staging before the old one is moved aside.
+    merged = latest_versions(current_raw(spark, folder, ns), read_raw(spark, folder, "late_rows"))
     write_table(merged, ns, RAW_TABLE, replace=True)
     return read_table(spark, ns, RAW_TABLE).select(*RAW_COLUMNS)
 

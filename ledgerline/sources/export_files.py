@@ -35,6 +35,7 @@ from ledgerline.sources.tables import (
     new_work_folder,
     pin,
     read_source,
+    read_table,
     table_location,
     write_table,
 )
@@ -181,24 +182,22 @@ def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
     return file_headers(read_source(spark, folder, "export_lines"))
 
 
-def load_export_files(export_lines: DataFrame, namespace: str) -> dict[str, str]:
+def load_export_files(export_lines: DataFrame, namespace: str) -> None:
     """Replace the raw table of ``namespace`` with the parsed export files.
 
-    Writes ``raw_export`` (records), ``export_quarantine`` and
-    ``rejected_files``; returns their locations.
+    Writes ``raw_export`` (records), ``export_quarantine`` and ``rejected_files``.
     """
     parsed = ParsedExport(export_lines)
     write_table(parsed.records, namespace, "raw_export", replace=True)
     write_table(parsed.quarantine, namespace, "export_quarantine", replace=True)
     write_table(parsed.rejected_files, namespace, "rejected_files", replace=True)
-    return {n: table_location(namespace, n) for n in ("raw_export", "export_quarantine", "rejected_files")}
 
 
 def ingest_export_files(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
     """Load every export file in ``folder`` into a fresh raw table and return its rows."""
     ns = namespace or new_work_folder(spark, "export-ingest")
-    paths = load_export_files(read_source(spark, folder, "export_lines"), ns)
-    return spark.read.parquet(paths["raw_export"]).select(*RECORD_OUTPUT_COLUMNS)
+    load_export_files(read_source(spark, folder, "export_lines"), ns)
+    return read_table(spark, ns, "raw_export").select(*RECORD_OUTPUT_COLUMNS)
 
 
 # --- incremental loading -----------------------------------------------------
@@ -234,15 +233,15 @@ def load_new_export_files(export_lines: DataFrame, namespace: str) -> str | None
         return None
     run = "r" + uuid.uuid4().hex[:16]  # never numeric, so partition discovery keeps it a string
     parsed = ParsedExport(new)
-    write_table(parsed.records, table_location(namespace, "raw_runs"), f"run={run}")
-    write_table(parsed.quarantine, table_location(namespace, "quarantine_runs"), f"run={run}")
-    write_table(parsed.rejected_files, table_location(namespace, "rejected_runs"), f"run={run}")
-    # The log entry is written last: a run is complete exactly when it is logged.
-    write_table(
-        files.withColumn("loaded_at", F.current_timestamp()),
-        table_location(namespace, "load_log"),
-        f"run={run}",
-    )
+    for name, rows in (
+        ("raw_runs", parsed.records),
+        ("quarantine_runs", parsed.quarantine),
+        ("rejected_runs", parsed.rejected_files),
+    ):
+        rows.write.parquet(f"{table_location(namespace, name)}/run={run}")
+    # The log entry is written last, as a single file: a run is complete exactly when it is logged.
+    logged = files.withColumn("loaded_at", F.current_timestamp()).repartition(1)
+    logged.write.parquet(f"{table_location(namespace, 'load_log')}/run={run}")
     return run
 
 

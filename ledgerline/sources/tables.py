@@ -1,10 +1,12 @@
 """Reading source tables and writing result tables safely.
 
-Tables live as Parquet folders.  Writes are all-or-nothing: a table is written
-to a staging folder next to its target and moved into place with one rename,
-so a reader (or a rerun after a crash) sees either the whole table or none of
-it.  Replaced versions are moved aside into ``_replaced/`` rather than
-deleted; clearing them is left to the operator's retention policy.
+A table is a folder of versions, each a Parquet folder of its own that is never
+changed once written.  Spark marks a version complete with its ``_SUCCESS`` file,
+written after all data files; readers take the newest complete version.  So a
+write needs no rename, and a stop at any point leaves the table as it was before.
+
+Earlier versions stay, as running readers may still use them.  Whoever runs the
+jobs may clear all but the newest complete version once no older reader runs.
 """
 
 from __future__ import annotations
@@ -126,7 +128,7 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class Files:
-    """Minimal Hadoop FileSystem access for renames and existence checks."""
+    """Minimal Hadoop FileSystem access for existence checks and listings."""
 
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
@@ -136,12 +138,6 @@ class Files:
     def exists(self, path: str) -> bool:
         return bool(self.fs.exists(self._Path(path)))
 
-    def mkdirs(self, path: str) -> None:
-        self.fs.mkdirs(self._Path(path))
-
-    def rename(self, src: str, dst: str) -> bool:
-        return bool(self.fs.rename(self._Path(src), self._Path(dst)))
-
     def list_names(self, path: str) -> list[str]:
         p = self._Path(path)
         if not self.fs.exists(p):
@@ -149,15 +145,30 @@ class Files:
         return [s.getPath().getName() for s in self.fs.listStatus(p)]
 
 
-def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
-    """True when ``name`` is a complete table in ``namespace``."""
-    return Files(spark, namespace).exists(f"{namespace.rstrip('/')}/{name}")
-
-
 def table_location(namespace: str, name: str) -> str:
     return f"{namespace.rstrip('/')}/{name}"
 
 
+def _versions(spark: SparkSession, location: str) -> list[str]:
+    """Names of all versions, whether complete or not, oldest first."""
+    return sorted(n for n in Files(spark, location).list_names(location) if n.startswith("version-"))
+
+
+def current_version(spark: SparkSession, namespace: str, name: str) -> str | None:
+    """Folder of the newest complete version of a table, if there is one."""
+    location = table_location(namespace, name)
+    files = Files(spark, location)
+    for version in reversed(_versions(spark, location)):
+        if files.exists(f"{location}/{version}/_SUCCESS"):
+            return f"{location}/{version}"
+    return None
+
+
+def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
+    """True when ``name`` is a complete table in ``namespace``."""
+    return current_version(spark, namespace, name) is not None
+
+
 def write_table(
     df: DataFrame,
     namespace: str,
@@ -168,30 +179,25 @@ def write_table(
     """Write ``df`` as table ``name`` of ``namespace``, all or nothing.
 
     With ``replace=False`` an existing table is left unchanged (create if
-    absent).  Returns True when this call wrote the table.
+    absent).  ``df`` may read the table it replaces.  Returns True when this
+    call wrote the table.
     """
     spark = df.sparkSession
-    ns = namespace.rstrip("/")
-    fs = Files(spark, ns)
-    target = f"{ns}/{name}"
-    if fs.exists(target) and not replace:
+    if not replace and table_exists(spark, namespace, name):
         return False
-    token = uuid.uuid4().hex[:12]
-    staging = f"{ns}/_staging/{name}-{token}"
-    writer = df.write.mode("errorifexists")
+    location = table_location(namespace, name)
+    last = _versions(spark, location)[-1:]
+    number = int(last[0].split("-")[1]) + 1 if last else 1
+    writer = df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    if fs.exists(target):
-        if not replace:
-            return False
-        fs.mkdirs(f"{ns}/_replaced")
-        if not fs.rename(target, f"{ns}/_replaced/{name}-{token}"):
-            raise RuntimeError(f"could not move aside {target}")
-    if not fs.rename(staging, target):
-        raise RuntimeError(f"could not publish {target}")
+    writer.parquet(f"{location}/version-{number:08d}-{uuid.uuid4().hex[:12]}")
     return True
 
 
 def read_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_location(namespace, name))
+    """The newest complete version of a table."""
+    version = current_version(spark, namespace, name)
+    if version is None:
+        raise FileNotFoundError(f"no complete table {table_location(namespace, name)}")
+    return spark.read.parquet(version)

@@ -15,6 +15,32 @@ def _counts(df):
     return {r.tbl: r.rows for r in df.collect()}
 
 
+def _unfinished(df, location, number=1):
+    """A version whose write was stopped after its data files."""
+    out = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    out.parquet(f"{location}/version-{number:08d}-stopped")
+
+
+def test_a_stopped_replacement_leaves_the_old_table(spark, workdir):
+    write_table(spark.range(3), workdir, "t")
+    _unfinished(spark.range(9), workdir + "/t", 2)
+    assert read_table(spark, workdir, "t").count() == 3
+    os.makedirs(workdir + "/t/version-00000003-empty")  # stopped before its first file
+    assert read_table(spark, workdir, "t").count() == 3
+    assert not write_table(spark.range(5), workdir, "t", replace=False)
+    write_table(read_table(spark, workdir, "t").limit(2), workdir, "t")
+    assert read_table(spark, workdir, "t").count() == 2
+
+
+def test_a_rerun_of_a_stopped_merge_keeps_earlier_batches(spark, workdir):
+    folder = data_dir("odd")
+    merged = sorted(map(tuple, jobs.merge_late_rows_job(spark, folder, workdir).collect()), key=str)
+    _unfinished(spark.range(1), workdir + "/order_rows", 2)
+    assert sorted(map(tuple, read_table(spark, workdir, "order_rows").collect()), key=str) == merged
+    again = jobs.merge_late_rows_job(spark, folder, workdir)
+    assert sorted(map(tuple, again.collect()), key=str) == merged
+
+
 def test_build_is_create_if_absent(spark, workdir):
     folder = data_dir("sf0.001")
     ns = workdir + "/model"
@@ -31,8 +57,8 @@ def test_restart_after_stop_rebuilds_missing_tables(spark, workdir):
     jobs.load_raw_into(read_raw(spark, folder), ns)
     raw = read_table(spark, ns, "order_rows")
     write_table(jobs.build_customers(raw), ns, "customers")
-    # A products write that never finished leaves only a staging folder.
-    raw.select("product_id").limit(3).write.parquet(ns + "/_staging/products-stopped")
+    # A products write that never finished leaves a version without its end mark.
+    _unfinished(raw.select("product_id").limit(3), ns + "/products")
     assert _counts(jobs.restart_model_build(spark, ns)) == _counts(row_counts(spark, folder))
 
 
