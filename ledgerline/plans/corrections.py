@@ -8,10 +8,12 @@ pieces in any order, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.plans.model import SalesModel, build_order_lines, query
+from ledgerline.functions.dates import parse_date
+from ledgerline.functions.money import TOTAL
+from ledgerline.plans.model import LINE_KEY, SalesModel, build_order_lines, line_fields, query
 from ledgerline.sources.tables import RAW_COLUMNS, RECORD_COLUMNS
 
 
@@ -65,3 +67,61 @@ def late_rows_change_log(m: SalesModel) -> DataFrame:
         )
         .where(F.size("changed") > 0)
     )
+
+
+@query
+def restated_months(m: SalesModel) -> DataFrame:
+    """Sales and profit of each month before and after the correction batch, with lines added and removed.
+
+    Lines without a readable order date share one row.  Both sets of lines are
+    told apart in a single grouping by the line key.
+    """
+    before = line_fields(m.raw).withColumn("_set", F.lit(1))
+    after = line_fields(merge_late_rows(m)).withColumn("_set", F.lit(2))
+    lines = before.unionByName(after).groupBy(*LINE_KEY).agg(F.bit_or("_set").alias("_sets"))
+    was, stays = F.col("_sets") != 2, F.col("_sets") != 1
+
+    def total(c, where):
+        return F.coalesce(F.sum(F.when(where, F.col(c))), F.lit(0)).cast(TOTAL)
+
+    sums = lines.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
+        total("sales", was).alias("sales_before"),
+        total("sales", stays).alias("sales_after"),
+        total("profit", was).alias("profit_before"),
+        total("profit", stays).alias("profit_after"),
+        F.count(F.when(~was, 1)).alias("lines_added"),
+        F.count(F.when(~stays, 1)).alias("lines_removed"),
+    )
+    return sums.select(
+        "year",
+        "month",
+        "sales_before",
+        "sales_after",
+        (F.col("sales_after") - F.col("sales_before")).cast(TOTAL).alias("sales_change"),
+        "profit_before",
+        "profit_after",
+        (F.col("profit_after") - F.col("profit_before")).cast(TOTAL).alias("profit_change"),
+        "lines_added",
+        "lines_removed",
+    )
+
+
+@query
+def customer_segment_history(m: SalesModel) -> DataFrame:
+    """Periods in which each customer belonged to a segment, from the current records' order dates.
+
+    On a day with several segments, that of the greatest row id counts.  The last
+    period of a customer has no end.
+    """
+    dated = merge_late_rows(m).select("customer_id", "segment", "row_id", parse_date("order_date").alias("valid_from"))
+    days = (
+        dated.dropna(subset=["customer_id", "segment", "valid_from"])
+        .groupBy("customer_id", "valid_from")
+        .agg(F.max_by("segment", "row_id").alias("segment"))
+    )
+    # One row per customer and day, however many lines the customer has.
+    in_order = Window.partitionBy("customer_id").orderBy("valid_from")
+    starts = days.withColumn("_before", F.lag("segment").over(in_order)).where(
+        F.col("_before").isNull() | (F.col("_before") != F.col("segment"))
+    )
+    return starts.select("customer_id", "segment", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.money import TOTAL
 from ledgerline.functions.text import name_key
 from ledgerline.operators.components import connected_components
 from ledgerline.plans.model import SalesModel, query
@@ -38,3 +39,47 @@ def customer_identity_clusters(m: SalesModel) -> DataFrame:
         F.col("component").alias("cluster_id"),
         "cluster_size",
     )
+
+
+def _filled(*columns: str):
+    """True where none of the columns is NULL or blank."""
+    return F.forall(F.array(*columns), lambda c: F.coalesce(c.rlike(r"(?U)\S"), F.lit(False)))
+
+
+@query
+def customer_master(m: SalesModel) -> DataFrame:
+    """One record per cluster of customer ids: its ids, newest name, segment and whole address, and lifetime sales.
+
+    Rows are reduced to one per customer id, and lines to one per order, before
+    they meet the clusters.
+    """
+    address = ["city", "state", "postal_code", "region"]
+    newest = {"customer_name": ["customer_name"], "segment": ["segment"], "address": address}
+    per_id = (
+        m.raw.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(*[F.max(F.when(_filled(*cols), F.struct("loaded_at", "row_id", *cols))).alias(k) for k, cols in newest.items()])
+    )
+    clusters = customer_identity_clusters(m).select("customer_id", "cluster_id")
+    people = (
+        clusters.join(per_id, "customer_id")
+        .groupBy("cluster_id")
+        .agg(F.sort_array(F.collect_set("customer_id")).alias("customer_ids"), *[F.max(k).alias(k) for k in newest])
+    )
+    sales = (
+        m.customer_orders()
+        .join(clusters, "customer_id")
+        .groupBy("cluster_id", "order_id")
+        .agg(F.sum("order_sales").alias("_s"))
+        .groupBy("cluster_id")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("_s").cast(TOTAL).alias("total_sales"))
+    )
+    return people.join(sales, "cluster_id", "left").select(
+        "cluster_id",
+        "customer_ids",
+        "customer_name.customer_name",
+        "segment.segment",
+        *[F.col(f"address.{c}") for c in address],
+        "orders",
+        "total_sales",
+    )

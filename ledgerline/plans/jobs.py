@@ -14,6 +14,7 @@ The ``(spark, folder)`` forms return what they wrote, read back.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from ledgerline.plans.profile import counts_of
 from ledgerline.plans.quality import clean_rows, quarantine_reasons
 from ledgerline.sources.tables import (
     RAW_COLUMNS,
+    current_version,
     new_work_folder,
     read_raw,
     read_table,
@@ -247,3 +249,37 @@ def order_lines_after_corrections_job(spark: SparkSession, folder: str, namespac
     current = merge_late_rows_job(spark, folder, ns)
     write_table(build_order_lines(current), ns, "order_lines", replace=True)
     return read_table(spark, ns, "order_lines")
+
+
+def publish_catalog_tables(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Store the raw and model tables under their names in the current catalog database, and describe them.
+
+    The files lie in ``namespace``, by default a folder of the warehouse.  A name
+    that exists is pointed at the new files once they are complete, so SQL readers
+    find the old or the new table at any time.  Returns per table and column its
+    position, type and number of filled values, as read back by name.
+    """
+    ns = namespace or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/sales_tables"
+    load_raw_into(read_raw(spark, folder), ns)
+    build_model_into(read_table(spark, ns, RAW_TABLE), ns, replace=True)
+    described = []
+    for name in (RAW_TABLE, *MODEL_TABLES):
+        files = current_version(spark, ns, name)
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{files}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.catalog.createTable(name, path=files, source="parquet")
+        table = spark.table(name)
+        columns = [
+            F.struct(
+                F.lit(name).alias("tbl"),
+                F.lit(i).alias("position"),
+                F.lit(field.name).alias("column_name"),
+                F.lit(field.dataType.simpleString()).alias("data_type"),
+                F.count(field.name).alias("filled"),
+            )
+            for i, field in enumerate(table.schema.fields, 1)
+        ]
+        described.append(table.agg(F.array(*columns).alias("columns")).select(F.inline("columns")))
+    return reduce(DataFrame.unionAll, described)

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-SOURCE_TABLES = ("order_rows", "late_rows", "export_lines")
+SOURCE_TABLES = ("order_rows", "late_rows", "export_lines", "returns", "product_prices")
 
 
 def data_dir(name: str) -> str:

@@ -7,7 +7,7 @@ import pytest
 
 from oracle import assert_same, data_dir
 
-PLAN_MODULES = ["customers", "sales", "profile", "behaviour", "quality", "corrections"]
+PLAN_MODULES = ["customers", "sales", "profile", "behaviour", "quality", "corrections", "pricing", "repair"]
 FOLDERS = ["sf0.001", "odd"]
 
 
