@@ -52,18 +52,14 @@ def lines_above_average(m: SalesModel, fanout: bool = False) -> DataFrame:
         & F.col("product_id").isNotNull()
         & (F.col("sales") * count > total)
     )
-    return (
-        above.join(m.customer_labels.select("customer_id", "customer_name"), "customer_id")
-        .join(m.product_labels.select("product_id", "product_name"), "product_id")
-        .select(
-            "order_id",
-            "customer_id",
-            "product_id",
-            "customer_name",
-            "product_name",
-            "sales",
-            avg.alias("avg_sales"),
-        )
+    return m.lines_with_product_label(m.lines_with_customer_label(above)).select(
+        "order_id",
+        "customer_id",
+        "product_id",
+        "customer_name",
+        "product_name",
+        "sales",
+        avg.alias("avg_sales"),
     )
 
 
@@ -190,7 +186,7 @@ def purchase_sequence(m: SalesModel, strategy: str = "hierarchical", fanout: boo
         sequence_name="order_sequence",
         strategy=strategy,
     )
-    return seq.join(m.customer_labels.select("customer_id", "customer_name"), "customer_id", "left").select(
+    return m.lines_with_customer_label(seq).select(
         "customer_id",
         "customer_name",
         "order_id",

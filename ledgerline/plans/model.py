@@ -47,6 +47,9 @@ LINE_COLUMNS = LINE_KEY + ["sale_region"]
 CUSTOMER_COLUMNS = ["customer_id", "customer_name", "segment", "city", "state", "region", "country"]
 PRODUCT_COLUMNS = ["product_id", "product_name", "category", "sub_category"]
 
+#: Ids with more than one in so many raw rows are frequent: their labels go to the lines.
+FREQUENT_SHARE = 1000
+
 
 def line_fields(raw: DataFrame, *extra: str) -> DataFrame:
     """Map each raw row to its ten line fields (parsed, rounded) plus ``extra`` raw columns."""
@@ -101,22 +104,22 @@ def smallest_tuple(*cols: str) -> Column:
 
 
 def customer_labels(raw: DataFrame) -> DataFrame:
-    """One row per non-NULL customer id with its label name, segment and region."""
+    """One row per non-NULL customer id with its label name, segment and region, and its raw rows."""
     return (
         raw.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(smallest_tuple("customer_name", "segment", "region").alias("_l"))
-        .select("customer_id", "_l.customer_name", "_l.segment", "_l.region")
+        .agg(smallest_tuple("customer_name", "segment", "region").alias("_l"), F.count(F.lit(1)).alias("raw_rows"))
+        .select("customer_id", "_l.customer_name", "_l.segment", "_l.region", "raw_rows")
     )
 
 
 def product_labels(raw: DataFrame) -> DataFrame:
-    """One row per non-NULL product id with its label name, category and sub-category."""
+    """One row per non-NULL product id with its label name, category and sub-category, and its raw rows."""
     return (
         raw.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(smallest_tuple("product_name", "category", "sub_category").alias("_l"))
-        .select("product_id", "_l.product_name", "_l.category", "_l.sub_category")
+        .agg(smallest_tuple("product_name", "category", "sub_category").alias("_l"), F.count(F.lit(1)).alias("raw_rows"))
+        .select("product_id", "_l.product_name", "_l.category", "_l.sub_category", "raw_rows")
     )
 
 
@@ -165,11 +168,11 @@ class SalesModel:
 
     @cached_property
     def customer_labels(self) -> DataFrame:
-        return customer_labels(self.raw)
+        return customer_labels(self.raw).drop("raw_rows")
 
     @cached_property
     def product_labels(self) -> DataFrame:
-        return product_labels(self.raw)
+        return product_labels(self.raw).drop("raw_rows")
 
     def customer_orders(self) -> DataFrame:
         """Per (customer, order) pre-aggregate of the lines with a customer.
@@ -199,9 +202,37 @@ class SalesModel:
         )
         return per_customer.join(self.customer_labels, "customer_id", "left")
 
-    def lines_with_product_label(self) -> DataFrame:
-        """Lines with a product id, joined to the product's label."""
-        return self.lines.where(F.col("product_id").isNotNull()).join(self.product_labels, "product_id")
+    def with_labels(self, lines: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+        """``lines`` with the label of their id; rows whose id has none have NULLs.
+
+        An id with many lines would send them all to one task.  So ids with more
+        than one in ``FREQUENT_SHARE`` raw rows, of which there can't be more than
+        that, are sent to the lines instead; only the other lines are shuffled by id.
+        """
+        names = [c for c in labels.columns if c not in (key, "raw_rows")]
+        frequent = F.col("raw_rows") * FREQUENT_SHARE > self.raw.agg(F.count(F.lit(1))).scalar()
+        few = labels.where(frequent).select(F.col(key).alias("_few_id"), F.struct(*names).alias("_few"))
+        rest = labels.where(~frequent).select(F.col(key).alias("_rest_id"), F.struct(*names).alias("_rest"))
+        # Lines that have their label, or can't get one, are spread by their order; they need no match.
+        own = F.coalesce(F.when(F.col("_few").isNull(), F.col(key)), F.col("order_id"))
+        label = F.coalesce("_few", F.when(F.col(key) == F.col("_rest_id"), F.col("_rest")))
+        return (
+            lines.join(F.broadcast(few), F.col(key) == F.col("_few_id"), "left")
+            .withColumn("_own", own)
+            .join(rest, F.col("_own") == F.col("_rest_id"), "left")
+            .withColumn("_label", label)
+            .select(*lines.columns, *[F.col("_label").getField(c).alias(c) for c in names])
+        )
+
+    def lines_with_customer_label(self, lines: DataFrame | None = None) -> DataFrame:
+        """Lines (all, or those given) with a customer id and the customer's label."""
+        lines = self.lines if lines is None else lines
+        return self.with_labels(lines.where(F.col("customer_id").isNotNull()), customer_labels(self.raw), "customer_id")
+
+    def lines_with_product_label(self, lines: DataFrame | None = None) -> DataFrame:
+        """Lines (all, or those given) with a product id and the product's label."""
+        lines = self.lines if lines is None else lines
+        return self.with_labels(lines.where(F.col("product_id").isNotNull()), product_labels(self.raw), "product_id")
 
 
 def query(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

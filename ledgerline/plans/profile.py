@@ -18,6 +18,7 @@ from ledgerline.operators.ranking import global_row_number, rank_by
 from ledgerline.plans.customers import customer_totals, customer_totals_fanout
 from ledgerline.plans.model import SalesModel, query
 from ledgerline.plans.sales import category_profitability, regional_performance, yearly_trend
+from ledgerline.sources.tables import pin
 
 
 def _count(df: DataFrame) -> DataFrame:
@@ -38,28 +39,32 @@ def row_counts(m: SalesModel) -> DataFrame:
     )
 
 
-def _distinct_count(df: DataFrame, col: str):
-    return df.where(F.col(col).isNotNull()).select(col).distinct().agg(F.count(F.lit(1))).scalar()
+def _rows_and_distinct(df: DataFrame, col: str):
+    """Rows of a table and distinct values of one column, both from one reading."""
+    return df.agg(F.struct(F.count(F.lit(1)).alias("rows"), F.countDistinct(col).alias("distinct"))).scalar()
 
 
 @query
 def dataset_profile(m: SalesModel) -> DataFrame:
     """Row counts, distinct ids, categories, regions and date range in one row."""
-    lines = m.lines
-    return lines.agg(
+    customers, products = _rows_and_distinct(m.customers, "region"), _rows_and_distinct(m.products, "category")
+    return m.lines.agg(
         F.count(F.lit(1)).alias("line_rows"),
+        F.countDistinct("order_id").alias("orders"),
+        F.countDistinct("customer_id").alias("customer_ids"),
+        F.countDistinct("product_id").alias("product_ids"),
         F.min("order_date").alias("first_date"),
         F.max("order_date").alias("last_date"),
     ).select(
         m.raw.agg(F.count(F.lit(1))).scalar().alias("raw_rows"),
         "line_rows",
-        lines.select("order_id").distinct().agg(F.count(F.lit(1))).scalar().alias("orders"),
-        _distinct_count(lines, "customer_id").alias("customer_ids"),
-        m.customers.agg(F.count(F.lit(1))).scalar().alias("customer_rows"),
-        _distinct_count(lines, "product_id").alias("product_ids"),
-        m.products.agg(F.count(F.lit(1))).scalar().alias("product_rows"),
-        _distinct_count(m.products, "category").alias("categories"),
-        _distinct_count(m.customers, "region").alias("regions"),
+        "orders",
+        "customer_ids",
+        customers.getField("rows").alias("customer_rows"),
+        "product_ids",
+        products.getField("rows").alias("product_rows"),
+        products.getField("distinct").alias("categories"),
+        customers.getField("distinct").alias("regions"),
         "first_date",
         "last_date",
     )
@@ -124,7 +129,11 @@ def customer_value_summary(m: SalesModel, fanout: bool = False) -> DataFrame:
 
 @query
 def totals_reconciliation(m: SalesModel) -> DataFrame:
-    """Total sales seen through the main reports against the line total."""
+    """Total sales seen through the main reports against the line total.
+
+    All reports start from the same lines, which are worked out once.
+    """
+    m = SalesModel(m.raw, lines=pin(m.lines))
     views = [
         ("lines", m.lines),
         ("years", yearly_trend(m)),

@@ -368,7 +368,8 @@ MATRIX_CATEGORIES = ("Home", "Office", "Electronics", "Garden")
 @query
 def region_category_matrix(m: SalesModel) -> DataFrame:
     """Sales per sales region with one column per product category and one for the rest."""
-    lines = m.lines.join(m.product_labels.select("product_id", "category"), "product_id", "left")
+    per_product = m.lines.groupBy("sale_region", "product_id").agg(F.sum("sales").alias("sales"))
+    lines = per_product.join(m.product_labels.select("product_id", "category"), "product_id", "left")
     sums = [
         F.coalesce(F.sum(F.when(F.col("category") == c, F.col("sales"))), F.lit(0)).cast(TOTAL).alias(f"{c.lower()}_sales")
         for c in MATRIX_CATEGORIES
@@ -425,10 +426,14 @@ def category_seasonality(m: SalesModel) -> DataFrame:
     One row per (category, year, month) with dated lines; a (category, year)
     window holds at most twelve rows.
     """
+    per_product = (
+        m.lines.where(F.col("order_date").isNotNull() & F.col("product_id").isNotNull())
+        .groupBy("product_id", F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+        .agg(F.sum("sales").alias("sales"))
+    )
     monthly = (
-        m.lines_with_product_label()
-        .where(F.col("order_date").isNotNull())
-        .groupBy("category", F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+        per_product.join(m.product_labels.select("product_id", "category"), "product_id")
+        .groupBy("category", "year", "month")
         .agg(F.sum("sales").cast(TOTAL).alias("month_sales"))
     )
     year_total = F.sum("month_sales").over(Window.partitionBy("category", "year"))
@@ -440,15 +445,21 @@ def category_seasonality(m: SalesModel) -> DataFrame:
 @query
 def ship_mode_margin(m: SalesModel) -> DataFrame:
     """Sales, profit, margin and mean lead time per ship mode and customer segment (label)."""
-    lines = m.lines.where(F.col("customer_id").isNotNull()).join(
-        m.customer_labels.select("customer_id", "segment"), "customer_id"
-    )
-    g = lines.withColumn("_lead", F.datediff("ship_date", "order_date")).groupBy("ship_mode", "segment").agg(
+    lead = F.datediff("ship_date", "order_date")
+    per_customer = m.lines.where(F.col("customer_id").isNotNull()).groupBy("ship_mode", "customer_id").agg(
         F.count(F.lit(1)).alias("lines"),
+        F.sum("sales").alias("sales"),
+        F.sum("profit").alias("profit"),
+        F.sum(lead).alias("lead_sum"),
+        F.count(lead).alias("lead_n"),
+    )
+    labelled = per_customer.join(m.customer_labels.select("customer_id", "segment"), "customer_id")
+    g = labelled.groupBy("ship_mode", "segment").agg(
+        F.sum("lines").alias("lines"),
         F.sum("sales").cast(TOTAL).alias("total_sales"),
         F.sum("profit").cast(TOTAL).alias("total_profit"),
-        F.sum("_lead").alias("_lead_sum"),
-        F.count("_lead").alias("_lead_n"),
+        F.sum("lead_sum").alias("_lead_sum"),
+        F.sum("lead_n").alias("_lead_n"),
     )
     return g.select(
         "ship_mode",
