@@ -68,7 +68,7 @@ class Landmarks:
     def of(cls, words: list[str]) -> Landmarks:
         owner, triple, weight = _triples(words)
         table = np.zeros((1 << 15, len(words)), np.float32)
-        np.add.at(table, (triple, owner), weight)
+        np.maximum.at(table, (triple, owner), weight)
         return cls(table / np.maximum((table**2).sum(axis=0), 1e-9))
 
     def likeness(self, words: list[str]) -> np.ndarray:
@@ -79,7 +79,10 @@ class Landmarks:
             part = words[at : at + 4000]
             owner, triple, weight = _triples(part)
             shared = np.flatnonzero(held[triple])
-            shared = shared[np.argsort(owner[shared], kind="stable")]
+            key = owner[shared] << 15 | triple[shared]
+            order = np.argsort(key, kind="stable")
+            # A triple counts once, where it has the fewest gaps: "bobobobob" is no more like "bob" than "bobo" is.
+            shared = shared[order[np.diff(key[order], prepend=-1) != 0]]
             owner, triple, weight = owner[shared], triple[shared], weight[shared]
             first = np.flatnonzero(np.diff(owner, prepend=-1))
             if len(first):
@@ -112,8 +115,10 @@ class _Words:
         return new
 
     def sentences(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the words, and where sentences start."""
+        """Numbers of the words without immediate repeats, and where sentences start."""
         ids = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        # A word said over and over counts once.
+        ids = ids[np.diff(ids, prepend=-1) != 0]
         new = np.r_[True, self.ends[ids[:-1]]]
         first = np.flatnonzero(new)
         place = np.arange(len(ids)) - np.repeat(first, np.diff(np.r_[first, len(ids)]))
