@@ -5,7 +5,7 @@ import re
 
 from ledgerline.llm.licenses import find_licenses
 from ledgerline.llm.personal_data import all_spans, find_personal_data, luhn, strict_spans, trained_field
-from ledgerline.llm.toxicity import score_toxicity
+from ledgerline.llm.toxicity import Landmarks, score_toxicity
 
 
 def test_toxicity_on_held_out_documents(spark):
@@ -30,6 +30,12 @@ def test_toxicity_on_held_out_documents(spark):
     assert score_toxicity(d.limit(0), known).count() == 0
 
 
+def test_repetition_does_not_make_a_word_an_insult():
+    moron = Landmarks.of(["moron"])
+    whole, slipped, part, repeated = moron.likeness(["moron", "morxon", "oron", "oronoronoron"])[:, 0]
+    assert whole > 0.99 and slipped > part and repeated < 1.5 * part
+
+
 def plain_patterns(text):
     """The four patterns as they are defined, without care for speed."""
     digits = lambda s: re.sub("[^0-9]", "", s)
