@@ -19,7 +19,6 @@ the corpus is kept as hashes of the phrases rather than as ranks of suffixes.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -140,20 +139,26 @@ def _pairs(spans) -> np.ndarray:
 
 
 def _cut(length: int):
+    def left(text: bytes, spans) -> tuple[int, int, int, bytes]:
+        if spans is None:
+            return len(text), 0, 0, text
+        data = np.frombuffer(text, np.uint8)
+        edges = np.zeros(len(data) + 1, np.int64)
+        lo, hi = _pairs(spans).T
+        np.add.at(edges, lo, 1)
+        np.add.at(edges, hi + length, -1)
+        gone = np.cumsum(edges[:-1]) > 0
+        runs = np.count_nonzero(np.diff(np.r_[False, gone].astype(np.int8)) == 1)
+        return len(data), int(gone.sum()), runs, data[~gone].tobytes()
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for text, spans in zip(batch["text"], batch["spans"], strict=True):
-                data = np.frombuffer(text.encode(), np.uint8)
-                edges = np.zeros(len(data) + 1, np.int64)
-                lo, hi = _pairs(spans).T
-                np.add.at(edges, lo, 1)
-                np.add.at(edges, hi + length, -1)
-                gone = np.cumsum(edges[:-1]) > 0
-                runs = np.count_nonzero(np.diff(np.r_[False, gone].astype(np.int8)) == 1)
-                rows.append((int(gone.sum()), runs, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
-            out = pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
-            yield pd.concat([batch[["doc"]].reset_index(drop=True), out], axis=1)
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at : at + 500]
+                rows = [left(t.encode(), s) for t, s in zip(part["text"], part["spans"], strict=True)]
+                out = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+                out.insert(0, "doc_id", part["doc_id"].to_numpy())
+                yield out
 
     return cut
 
@@ -165,7 +170,8 @@ def remove_repeated_passages(
 
     Strings are those of the UTF-8 text as given; none goes over the end of a
     document, and all copies go, the first included.  Returns for each document
-    its bytes, those removed, the runs they form, and the SHA-256 of the rest.
+    the number of its bytes, of those removed and of the runs they form, and the
+    rest itself as ``kept``: bytes, as a cut can go through a character.
 
     A null text is empty.  Rows with equal id and text are copies of each other
     like any two documents, so both lose all (from ``length`` bytes up).  Other
@@ -199,16 +205,6 @@ def remove_repeated_passages(
             texts = source.select("doc", "text")
             source = kept(texts.join(unclear, "doc").dropDuplicates(["doc"]), f"texts-{level}")
     spans = repeated.groupBy("doc").agg(F.collect_list("span").alias("spans"))
-    cut = keyed.select("doc", "text").join(spans, "doc").mapInPandas(
-        _cut(length), "doc long, n_removed long, n_spans long, kept string"
-    )
-    sizes = keyed.select(
-        "doc_id", "doc", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("all")
-    )
-    return sizes.join(cut.dropDuplicates(["doc"]), "doc", "left").select(
-        "doc_id",
-        "n_bytes",
-        F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
-        F.coalesce("kept", "all").alias("kept_sha256"),
+    return keyed.join(spans, "doc", "left").select("doc_id", "text", "spans").mapInPandas(
+        _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

@@ -75,5 +75,6 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without strings of 200 bytes that the corpus repeats."""
-    return remove_repeated_passages(read_source(spark, folder, "documents"))
+    """What is left of each document without strings of 200 bytes that the corpus repeats, as a digest."""
+    left = remove_repeated_passages(read_source(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -1,11 +1,13 @@
 import hashlib
 import random
+import tempfile
 from collections import Counter
 
 import numpy as np
 
 from ledgerline.llm import passage_dedup
 from ledgerline.llm.passage_dedup import phrases, remove_repeated_passages
+from ledgerline.llm.queries import repeated_passages_removed
 
 
 def brute(docs, length):
@@ -18,7 +20,7 @@ def brute(docs, length):
             if count[b[i : i + length]] > 1:
                 gone[i : i + length] = b"\1" * length
         rest = bytes(x for x, g in zip(b, gone) if not g)
-        out.append((doc, len(b), sum(gone), sum(map(bool, bytes(gone).split(b"\0"))), hashlib.sha256(rest).hexdigest()))
+        out.append((doc, len(b), sum(gone), sum(map(bool, bytes(gone).split(b"\0"))), rest))
     return out
 
 
@@ -36,9 +38,15 @@ def test_equals_counting_every_string(spark):
     d = spark.createDataFrame([(*x, 5) for x in docs], "doc_id long, text string, doc int")
     key = lambda r: (r[0] is None, r)
     expected = sorted(brute(docs, 200), key=key)
-    assert sorted(map(tuple, remove_repeated_passages(d).collect()), key=key) == expected
+    got = remove_repeated_passages(d).collect()
+    assert sorted(((*r[:4], bytes(r.kept)) for r in got), key=key) == expected
     assert remove_repeated_passages(d.limit(0)).count() == 0
 
+    folder = tempfile.mkdtemp(prefix="ledgerline-test-")
+    d.write.parquet(f"{folder}/documents.parquet")
+    digests = [(*r[:4], hashlib.sha256(r[4]).hexdigest()) for r in expected]
+    assert sorted(map(tuple, repeated_passages_removed(spark, folder).collect()), key=key) == sorted(digests, key=key)
+
 
 def test_long_texts_take_several_turns(monkeypatch):
     text = random.Random(6).randbytes(5000)
