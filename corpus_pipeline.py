@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.decontamination import find_benchmark_text
 from ledgerline.llm.jaccard_join import near_duplicate_groups
 from ledgerline.llm.line_dedup import remove_repeated_lines
-from ledgerline.llm.piece_encoding import encoding_digests
+from ledgerline.llm.piece_encoding import encode_documents, with_digests
 from ledgerline.llm.queries import piece_model
 from ledgerline.llm.toxicity import score_toxicity
 from ledgerline.sources.tables import new_work_folder, read_source
@@ -51,8 +51,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token count and digests of the ids of every document that is left."""
-    return encoding_digests(docs, piece_model())
+    """Text, ids and the source bytes of each piece of every document that is left, with token count and digests."""
+    model = piece_model()
+    return with_digests(encode_documents(docs, model), model)
 
 
 STAGES = [

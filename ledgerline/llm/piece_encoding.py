@@ -5,21 +5,21 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerline.llm.pieces import PretokenTable, codec
 
-_PIECES = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
-_DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-
-
-def _narrow(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
+_PIECES = "doc_id long, text string, ids array<int>, starts array<int>, ends array<int>"
 
 
 def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Ids of every text with the source bytes (start, end) that each piece stands for.
+    """Every text with its ids and the source bytes (start, end) that each piece stands for.
+
+    Each distinct pre-token is encoded once for many texts; the sizes of its pieces
+    are then added up from the start of each text to find the bytes behind them.
 
     A null text counts as empty and has no pieces.  Repeated rows give repeated
     results, an empty table an empty one; other columns are not read.
@@ -28,48 +28,43 @@ def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = codec(shared.value)
+        known = PretokenTable(lambda new: (np.array(i, np.int32).tobytes() for i in own.encode_pretokens(new)))
         for batch in batches:
             for at in range(0, len(batch), 200):
-                part = batch.iloc[at : at + 200]
-                rows = [own.encode_with_spans(t) for t in part["text"].fillna("")]
-                ids, starts, ends = map(list, zip(*rows, strict=True))
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": ids, "starts": starts, "ends": ends})
+                part = batch.iloc[at : at + 200].reset_index(drop=True)
+                texts = part["text"].fillna("")
+                pretokens = [own.pretokens(t) for t in texts]
+                known.learn(pretokens)
+                ids = [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in pretokens]
+                starts, ends = zip(*map(own.spans, texts, ids), strict=True)
+                yield part.assign(ids=ids, starts=list(starts), ends=list(ends))
 
-    return _narrow(docs, id_col, text_col).mapInPandas(encode, _PIECES)
+    narrow = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
+    return narrow.mapInPandas(encode, _PIECES)
 
 
-def encoding_digests(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token count and SHA-256 of every text's ids, an end id included, and of the text they decode to.
+def with_digests(encoded: DataFrame, model: bytes) -> DataFrame:
+    """Encoded documents with token count and SHA-256 of the ids, an end id included, and of the text they decode to.
 
-    Lets two encodings of a corpus be compared without storing either.  The ids
-    are hashed as decimal numbers joined by one blank.  Nulls, repeated rows and
-    empty tables are treated as in ``encode_documents``.
+    Lets two encodings of a corpus be compared by a few columns.  The ids are
+    hashed as decimal numbers joined by one blank.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
 
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("ids_sha256 string, decoded_sha256 string")
+    def digest(column: pd.Series) -> pd.DataFrame:
         own = codec(shared.value)
-        end = str(own.processor.eos_id())
-        known = PretokenTable(
-            lambda new: ((len(i), " ".join(map(str, i)), own.surface(i)) for i in own.encode_pretokens(new))
-        )
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                pretokens = [own.pretokens(t) for t in part["text"].fillna("")]
-                known.learn(pretokens)
-                rows = []
-                for words in pretokens:
-                    sizes, ids, surfaces = zip(*map(known.__getitem__, words), strict=True) if words else ((), (), ())
-                    # The blank put before the text goes again when it is decoded.
-                    decoded = "".join(surfaces)[1:]
-                    rows.append((
-                        sum(sizes) + 1,
-                        hashlib.sha256(" ".join((*ids, end)).encode()).hexdigest(),
-                        hashlib.sha256(decoded.encode()).hexdigest(),
-                    ))
-                out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-                out.insert(0, "doc_id", part["doc_id"].to_numpy())
-                yield out
-
-    return _narrow(docs, id_col, text_col).mapInPandas(digest, _DIGESTS)
+        end, sha = str(own.processor.eos_id()), lambda data: hashlib.sha256(data).hexdigest()
+        rows = []
+        for ids in map(np.ndarray.tolist, column):
+            rows.append((sha(" ".join([*map(str, ids), end]).encode()), sha(own.decode(ids))))
+        return pd.DataFrame(rows, columns=["ids_sha256", "decoded_sha256"])
+
+    n_tokens = (F.size("ids") + 1).cast("long").alias("n_tokens")
+    return encoded.withColumn("_digests", digest("ids")).select(*encoded.columns, n_tokens, "_digests.*")
+
+
+def encoding_digests(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Only the digests of every text's encoding; nulls, repeated rows and empty tables as in ``encode_documents``."""
+    encoded = with_digests(encode_documents(docs, model, id_col, text_col), model)
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")

@@ -139,29 +139,40 @@ class PieceCodec:
         """Ids of each pre-token."""
         return [ids or [self.blank_id] for ids in self._encode(pretokens, num_threads=1)]
 
-    def surface(self, ids: list[int]) -> str:
-        """The text that the pieces of one pre-token decode to, its leading blanks included."""
-        parts = [self.processor.id_to_piece(i) for i in ids]
-        if not any(map(self.processor.is_byte, ids)):
-            return "".join(parts).replace(BLANK, " ")
-        data = b"".join(
-            bytes([int(p[3:5], 16)]) if self.processor.is_byte(i) else p.encode()
-            for i, p in zip(ids, parts, strict=True)
-        )
-        return data.decode(errors="replace").replace(BLANK, " ")
+    @functools.cached_property
+    def surfaces(self) -> list[bytes]:
+        """The bytes that each id stands for in a normalised text."""
+        pieces = map(self.processor.id_to_piece, range(self.processor.get_piece_size()))
+        return [
+            bytes([int(p[3:5], 16)]) if self.processor.is_byte(i) else p.replace(BLANK, " ").encode()
+            for i, p in enumerate(pieces)
+        ]
+
+    @functools.cached_property
+    def sizes(self) -> np.ndarray:
+        """Bytes that each id stands for in a normalised text."""
+        return np.array([len(s) for s in self.surfaces], np.int64)
+
+    def decode(self, ids: Iterable[int]) -> bytes:
+        """The normalised text in UTF-8, without the blank that was put before it."""
+        return b"".join(map(self.surfaces.__getitem__, ids))[1:]
+
+    def spans(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and end byte in the UTF-8 source that each piece of a text stands for."""
+        if not len(ids):
+            return np.zeros(0, np.int32), np.zeros(0, np.int32)
+        if (ids == self.processor.unk_id()).any():
+            raise ValueError("spans need a model that falls back to bytes")
+        _, start, end = self.normalize(text)
+        size = self.sizes[ids]
+        stop = np.cumsum(size)
+        return start[stop - size].astype(np.int32), end[stop - 1].astype(np.int32)
 
     def encode_with_spans(self, text: str) -> tuple[list[int], list[int], list[int]]:
         """Ids, and the first and end byte in the UTF-8 source that each piece stands for."""
         ids = [i for part in self.encode_pretokens(self.pretokens(text)) for i in part]
-        _, start, end = self.normalize(text)
-        size = [
-            1 if self.processor.is_byte(i) else len(self.processor.id_to_piece(i).replace(BLANK, " ").encode())
-            for i in ids
-        ]
-        if self.processor.unk_id() in ids:
-            raise ValueError("spans need a model that falls back to bytes")
-        stop = np.cumsum(size, dtype=np.int64)
-        return ids, start[stop - size].tolist() if ids else [], end[stop - 1].tolist() if ids else []
+        starts, ends = self.spans(text, np.array(ids, np.int32))
+        return ids, starts.tolist(), ends.tolist()
 
 
 @functools.lru_cache(maxsize=4)

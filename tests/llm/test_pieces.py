@@ -6,6 +6,7 @@ import pytest
 import sentencepiece as spm
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
+import corpus_pipeline
 from ledgerline.llm.piece_encoding import encode_documents, encoding_digests
 from ledgerline.llm.pieces import PieceCodec
 from ledgerline.llm.token_counts import count_tokens
@@ -49,9 +50,18 @@ def test_spans_cover_the_source(spark, model, texts):
     for r in encode_documents(docs, model).collect():
         source = (texts[r.doc_id] or "").encode()
         assert b"".join(source[a:b] for a, b in zip(r.starts, r.ends)) == source
+        assert r.text == texts[r.doc_id]
     assert encode_documents(docs.limit(0), model).count() == count_tokens(docs.limit(0), model).count() == 0
 
 
+def test_corpus_ends_with_text_ids_and_spans(spark, model, texts):
+    lib = spm.SentencePieceProcessor(model_proto=model)
+    docs = spark.createDataFrame(list(enumerate(texts[:40])), "doc_id long, text string")
+    for r in corpus_pipeline.encode(spark, docs, "").collect():
+        assert r.text == texts[r.doc_id] and r.ids == lib.encode(r.text or "") and r.n_tokens == len(r.ids) + 1
+        assert len(r.starts) == len(r.ends) == len(r.ids)
+
+
 def test_character_map_is_applied_by_longest_prefix(model, texts):
     """With a real compiled map and trimming of blanks, the normal form and ids equal the library's."""
     proto = ModelProto.FromString(model)
