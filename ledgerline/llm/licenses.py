@@ -1,9 +1,11 @@
 """Finding licence notices in documents, paragraph by paragraph.
 
-A logistic regression on word pairs and single words names the licence family of
-a paragraph, or none.  It is trained on notices with words dropped, changed and
-put around them, and on ordinary legal and other sentences.  A family counts only
-if the paragraph also holds most of one of the family's notices.
+Paragraphs end at blank lines, so a notice may be wrapped and stand in comments.
+Logistic regressions on word pairs and single words, one for each licence family,
+look at overlapping passages of a paragraph.  They are trained on notices with
+words dropped and others put around them, and on ordinary legal and other
+sentences.  A family counts only if the passage also holds most of one of the
+family's notices.
 """
 
 from __future__ import annotations
@@ -61,64 +63,92 @@ OTHERS = [
     "Permission to use the software was not granted to any person",
     "He went to MIT to work on a version of the apache helicopter",
 ]
-#: Share of a notice's word pairs that a paragraph must hold.
+#: Share of a notice's word pairs that a passage must hold.
 CONFIRMED = 0.7
+#: Words of a passage, and from one to the next: a notice of up to 17 words lies whole in one of them.
+SPAN, STEP = 24, 8
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
 
 
-def _terms(text: str) -> list[str]:
-    """Words in lower case with numbers alike, then pairs of neighbours."""
-    words = ["#" if w[0].isdigit() else w for w in _WORD.findall(text.lower().replace("#", " 0 "))]
-    return words + [f"{a} {b}" for a, b in zip(words, words[1:])]
+#: Between paragraphs: a line without words, such as an empty comment.
+_BREAK = re.compile(r"\n[^\w\n]*\n")
 
 
-_PAIRS = {f: [{t for t in _terms(n) if " " in t} for n in notices] for f, notices in NOTICES.items()}
-#: A paragraph with none of these can't hold most of any notice.
-_CUE = re.compile("licen[sc]e|permission is hereby|redistribution and use|source code form|general public", re.I)
+def _words(text: str) -> list[str]:
+    """Words in lower case with numbers alike; comment signs and line ends part words like blanks."""
+    return ["#" if w[0].isdigit() else w for w in _WORD.findall(text.lower())]
+
+
+def _terms(words: list[str]) -> set[str]:
+    """Words and pairs of neighbours."""
+    return {*words, *(f"{a} {b}" for a, b in zip(words, words[1:]))}
+
+
+def _notice(text: str) -> list[str]:
+    return _words(text.replace("#", "0"))
+
+
+_PAIRS = {f: [{t for t in _terms(_notice(n)) if " " in t} for n in notices] for f, notices in NOTICES.items()}
+#: A passage with no word that begins so can't hold most of any notice.
+CUES = ("licens", "licenc", "permission", "redistribution", "mozilla", "gnu")
+_CUE = re.compile("|".join(CUES), re.I)
 
 
 class LicenseModel:
-    """Softmax regression over the notices' own terms, with a class for everything else."""
+    """Logistic regressions over the notices' own terms, one for each family."""
 
     def __init__(self, copies: int = 40, rounds: int = 300):
         rng = random.Random(2)
         noise = lambda n: ["".join(rng.choices("aeionrstlhd", k=rng.randint(2, 8))) for _ in range(n)]
-        cases = [(n, k) for k, notices in enumerate(NOTICES.values()) for n in notices] + [(o, len(FAMILIES)) for o in OTHERS]
-        texts, y = [], []
-        for text, kind in cases:
-            for _ in range(copies):
-                words = [w for w in text.split() if rng.random() > 0.05]
-                texts.append(" ".join([*noise(rng.randint(0, 12)), *words, *noise(rng.randint(0, 12))]))
-                y.append(kind)
-        self.vocabulary = {t: i for i, t in enumerate(sorted({t for c, _ in cases for t in _terms(c)}))}
-        x, y = np.stack([self._vector(t) for t in texts]), np.eye(len(FAMILIES) + 1)[y]
+        cases = [(_notice(n), k) for k, notices in enumerate(NOTICES.values()) for n in notices]
+        cases += [(_notice(o), len(FAMILIES)) for o in OTHERS]
+        self.vocabulary = {t: i for i, t in enumerate(sorted(set().union(*(_terms(c) for c, _ in cases))))}
+        x, y = [], np.zeros((len(cases) * copies, len(FAMILIES) + 1))
+        for row in range(len(y)):
+            # Some passages hold two notices, or a notice and another sentence.
+            words = noise(rng.randint(0, 12))
+            for text, kind in [cases[row % len(cases)], *rng.sample(cases, rng.random() < 0.3)]:
+                words += [w for w in text if rng.random() > 0.05] + noise(rng.randint(0, 6))
+                y[row, kind] = 1
+            x.append(self._vector(_terms(words)))
+        x, y = np.stack(x), y[:, :-1]
         self.weights = np.zeros((x.shape[1], y.shape[1]))
         for _ in range(rounds):
-            self.weights += 2 * (x.T @ (y - self._softmax(x)) / len(x) - 1e-4 * self.weights)
+            self.weights += 2 * (x.T @ (y - self._chances(x)) / len(x) - 1e-4 * self.weights)
 
-    def _vector(self, text: str) -> np.ndarray:
+    def _vector(self, terms: set[str]) -> np.ndarray:
         out = np.zeros(len(self.vocabulary) + 1)
-        out[[self.vocabulary[t] for t in set(_terms(text)) if t in self.vocabulary]] = 1
+        out[[self.vocabulary[t] for t in terms if t in self.vocabulary]] = 1
         out[-1] = 1
         return out
 
-    def _softmax(self, x: np.ndarray) -> np.ndarray:
-        e = x @ self.weights
-        e = np.exp(e - e.max(axis=-1, keepdims=True))
-        return e / e.sum(axis=-1, keepdims=True)
-
-    def classify(self, paragraph: str) -> tuple[str, float] | None:
-        """Family and probability, if it is likelier than not and a notice confirms it."""
-        if not _CUE.search(paragraph):
-            return None
-        chances = self._softmax(self._vector(paragraph))
-        best = int(chances.argmax())
-        if best == len(FAMILIES) or chances[best] < 0.5:
-            return None
-        held = set(_terms(paragraph))
-        if max(len(p & held) / len(p) for p in _PAIRS[FAMILIES[best]]) < CONFIRMED:
-            return None
-        return FAMILIES[best], float(chances[best])
+    def _chances(self, x: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-(x @ self.weights)))
+
+    def classify(self, words: list[str]) -> dict[str, float]:
+        """Families of a passage with their probabilities, if likelier than not and confirmed by a notice."""
+        held = _terms(words)
+        likely = {f: float(p) for f, p in zip(FAMILIES, self._chances(self._vector(held))) if p >= 0.5}
+        return {f: p for f, p in likely.items() if max(len(n & held) / len(n) for n in _PAIRS[f]) >= CONFIRMED}
+
+    def notices(self, text: str) -> list[tuple[str, float]]:
+        """Family and probability of every notice; passages that overlap tell of one notice of a family."""
+        out = []
+        for paragraph in _BREAK.split(text) if _CUE.search(text) else []:
+            if not _CUE.search(paragraph):
+                continue
+            words, last = _words(paragraph), {}
+            cues = [i for i, w in enumerate(words) if w.startswith(CUES)]
+            for at in sorted({k * STEP for i in cues for k in range(max(0, i - SPAN + STEP) // STEP, i // STEP + 1)}):
+                for family, chance in self.classify(words[at : at + SPAN]).items():
+                    if family in last and at - last[family][0] < SPAN:
+                        k = last[family][1]
+                        out[k] = family, max(chance, out[k][1])
+                    else:
+                        k = len(out)
+                        out.append((family, chance))
+                    last[family] = at, k
+        return out
 
 
 @functools.lru_cache(maxsize=1)
@@ -128,9 +158,9 @@ def license_model() -> LicenseModel:
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Licence families each document names, how many paragraphs do, and how sure the surest is.
+    """Licence families each document names, in how many notices, and how sure the surest is.
 
-    Every line of every text is a paragraph.  ``families`` is sorted and joined by
+    ``families`` is sorted and joined by
     commas, and empty for a document without notices, also for null and empty
     texts.  Repeated rows give repeated results; other columns are not read.
     """
@@ -140,8 +170,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                lines = text.split("\n") if text and _CUE.search(text) else []
-                found = [f for f in map(model.classify, lines) if f]
+                found = model.notices(text or "")
                 rows.append((",".join(sorted({f for f, _ in found})), len(found), max((p for _, p in found), default=0.0)))
             out = pd.DataFrame(rows, columns=["families", "n_notices", "confidence"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())

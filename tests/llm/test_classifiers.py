@@ -3,7 +3,7 @@
 import random
 import re
 
-from ledgerline.llm.licenses import find_licenses
+from ledgerline.llm.licenses import find_licenses, license_model
 from ledgerline.llm.personal_data import all_spans, find_personal_data, luhn, strict_spans, trained_field
 from ledgerline.llm.toxicity import Landmarks, score_toxicity
 
@@ -85,3 +85,13 @@ def test_license_notices(spark):
     }
     d = spark.createDataFrame([(i, t) for i, (t, _) in docs.items()], "doc_id long, text string")
     assert {r.doc_id: r.families for r in find_licenses(d).collect()} == {i: f for i, (_, f) in docs.items()}
+
+
+def test_wrapped_license_notices():
+    gpl = "modify it under the terms of the GNU General Public License\nas published by the Free Software Foundation"
+    mit = "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software and associated"
+    families = lambda text: [f for f, _ in license_model().notices(text)]
+    assert families(gpl) == ["GPL"] and families(mit) == ["MIT"]
+    assert families("# " + gpl.replace("\n", "\n# ") + "\n#\n# " + mit.replace("\n", "\n# ")) == ["GPL", "MIT"]
+    assert families("/*\n * " + mit.replace(" ", "\n * ") + "\n */") == ["MIT"]
+    assert families("SPDX-License-Identifier: MIT\nSPDX-License-Identifier: Apache-2.0") == ["Apache", "MIT"]
