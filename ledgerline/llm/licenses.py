@@ -5,7 +5,9 @@ Logistic regressions on word pairs and single words, one for each licence family
 look at overlapping passages of a paragraph.  They are trained on notices with
 words dropped and others put around them, and on ordinary legal and other
 sentences.  A family counts only if the passage also holds most of one of the
-family's notices.
+family's notices.  One more regression tells notices of all other licences, which
+are reported as unknown.  Probabilities are calibrated on passages held out from
+training.
 """
 
 from __future__ import annotations
@@ -21,6 +23,11 @@ from pyspark.sql import DataFrame
 
 #: Notices by family, as their owners recommend them or as they are commonly shortened; # is any number.
 NOTICES = {
+    "AGPL": [
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "Licensed under the GNU Affero General Public License, version #",
+        "SPDX-License-Identifier: AGPL-#",
+    ],
     "Apache": [
         "Licensed under the Apache License, Version #",
         "SPDX-License-Identifier: Apache-#",
@@ -37,11 +44,26 @@ NOTICES = {
         "Licensed under CC BY-NC #",
         "This work is licensed under a Creative Commons Attribution # International License",
     ],
+    "EPL": [
+        "made available under the terms of the Eclipse Public License #",
+        "Licensed under the Eclipse Public License, version #",
+        "SPDX-License-Identifier: EPL-#",
+    ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version #",
         "it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "SPDX-License-Identifier: GPL-#",
     ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",
+        "Released under the ISC License",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "LGPL": [
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "Licensed under the GNU Lesser General Public License, version #",
+        "SPDX-License-Identifier: LGPL-#",
+    ],
     "MIT": [
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
@@ -51,10 +73,45 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. #",
         "SPDX-License-Identifier: MPL-#",
     ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain",
+        "Released under the Unlicense",
+        "SPDX-License-Identifier: Unlicense",
+    ],
 }
 FAMILIES = tuple(NOTICES)
-#: Sentences that share words with notices but are none.
+#: What a notice of any other licence is called in results.
+UNKNOWN = "unknown"
+#: How notices of other licences are worded; * is a name of one to three words.
+UNNAMED = [
+    "Licensed under the * License",
+    "Released under the * License",
+    "Released under the * Public License, version #",
+    "Distributed under the * Software License, version #",
+    "This software is distributed under the terms of the * License",
+    "This program is made available under the * License",
+    "This file is licensed under the * License, version #",
+    "This work is licensed under the * License",
+    "Use of this source code is governed by the * License",
+    "This project is covered by the * License #",
+    "SPDX-License-Identifier: *",
+    "SPDX-License-Identifier: *-#",
+]
+#: Sentences that share words with notices but are none: permits, mentions, and what follows a notice.
 OTHERS = [
+    "The shop was opened under the street trading license of the town",
+    "Released under the license of the town council",
+    "Fishing is allowed under the * license of the state",
+    "He lost the license of the city to sell * in the street",
+    "The * license was renewed by the ministry",
+    "She applied for a * license and paid the fee",
+    "You may obtain a copy of the License at",
+    "software distributed under the License is distributed on an as is basis without warranties",
+    "See the License for the specific language governing permissions and limitations under the License",
+    "See the GNU General Public License for more details",
+    "You should have received a copy of the GNU General Public License along with this program",
+    "The above copyright notice and this permission notice shall be included in all copies",
+    "If a copy of the license was not distributed with this file, you can obtain one at",
     "A driving license is required for the general public to use this road",
     "The work was released under pressure and the source of the form is not known",
     "All rights reserved by the owner of this work",
@@ -89,47 +146,89 @@ def _notice(text: str) -> list[str]:
 
 
 _PAIRS = {f: [{t for t in _terms(_notice(n)) if " " in t} for n in notices] for f, notices in NOTICES.items()}
+#: Pairs that alone tell apart licences worded alike: a notice that has one is only confirmed by it.
+_TELLING = {"gnu general", "affero general", "lesser general"}
 #: A passage with no word that begins so can't hold most of any notice.
-CUES = ("licens", "licenc", "permission", "redistribution", "mozilla", "gnu")
+CUES = ("licens", "licenc", "permission", "redistribution", "mozilla", "gnu", "unlicense", "unencumbered")
 _CUE = re.compile("|".join(CUES), re.I)
 
 
+def _logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-x))
+
+
 class LicenseModel:
-    """Logistic regressions over the notices' own terms, one for each family."""
+    """Logistic regressions over the notices' own terms, one for each family and one for other licences."""
 
     def __init__(self, copies: int = 40, rounds: int = 300):
-        rng = random.Random(2)
-        noise = lambda n: ["".join(rng.choices("aeionrstlhd", k=rng.randint(2, 8))) for _ in range(n)]
-        cases = [(_notice(n), k) for k, notices in enumerate(NOTICES.values()) for n in notices]
-        cases += [(_notice(o), len(FAMILIES)) for o in OTHERS]
-        self.vocabulary = {t: i for i, t in enumerate(sorted(set().union(*(_terms(c) for c, _ in cases))))}
-        x, y = [], np.zeros((len(cases) * copies, len(FAMILIES) + 1))
+        self.rng = random.Random(2)
+        named = [(_notice(n), k) for k, notices in enumerate(NOTICES.values()) for n in notices]
+        kinds = [[(_notice(t.replace("*", "qq")), len(FAMILIES) + k) for t in texts] for k, texts in enumerate((UNNAMED, OTHERS))]
+        cases = named + kinds[0] + kinds[1]
+        self.known = set().union(*(c for c, _ in cases)) - {"qq"}
+        self.vocabulary = {t: i for i, t in enumerate(sorted(set().union(*(_terms(self._plain(c)) for c, _ in cases))))}
+        # To calibrate by, every fourth wording of what has no family is kept from a first training.
+        seen = named + [c for kind in kinds for i, c in enumerate(kind) if i % 4]
+        held_out = named + [c for kind in kinds for c in kind[::4]]
+        first = self._train(*self._passages(seen, copies), rounds)
+        x, y = self._passages(held_out, copies)
+        self.weights = self._train(*self._passages(cases, copies), rounds)
+        self.scale, self.offset = self._calibrate(x @ first, y)
+
+    def _plain(self, words: list[str]) -> list[str]:
+        """Words that no notice or sentence of the training has are all alike, as names are."""
+        return [w if w in self.known else "*" for w in words]
+
+    def _passages(self, cases: list[tuple[list[str], int]], copies: int) -> tuple[np.ndarray, np.ndarray]:
+        """Terms and kinds of made-up passages; some hold two notices, or a notice and another sentence."""
+        rng, x, y = self.rng, [], np.zeros((len(cases) * copies, len(FAMILIES) + 2))
         for row in range(len(y)):
-            # Some passages hold two notices, or a notice and another sentence.
-            words = noise(rng.randint(0, 12))
+            words = ["*"] * rng.randint(0, 12)
             for text, kind in [cases[row % len(cases)], *rng.sample(cases, rng.random() < 0.3)]:
-                words += [w for w in text if rng.random() > 0.05] + noise(rng.randint(0, 6))
+                for word in text:
+                    if word == "qq":
+                        words += ["*"] * rng.randint(1, 3)
+                    elif rng.random() > 0.05:
+                        words.append(word)
+                words += ["*"] * rng.randint(0, 6)
                 y[row, kind] = 1
-            x.append(self._vector(_terms(words)))
-        x, y = np.stack(x), y[:, :-1]
-        self.weights = np.zeros((x.shape[1], y.shape[1]))
+            x.append(self._vector(words))
+        return np.stack(x), y[:, :-1]
+
+    @staticmethod
+    def _train(x: np.ndarray, y: np.ndarray, rounds: int) -> np.ndarray:
+        weights = np.zeros((x.shape[1], y.shape[1]))
         for _ in range(rounds):
-            self.weights += 2 * (x.T @ (y - self._chances(x)) / len(x) - 1e-4 * self.weights)
+            weights += 2 * (x.T @ (y - _logistic(x @ weights)) / len(x) - 1e-4 * weights)
+        return weights
+
+    @staticmethod
+    def _calibrate(z: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Platt scaling: scale and offset of each score that make it a probability on held-out passages."""
+        n = y.sum(axis=0)
+        goal = np.where(y > 0, (n + 1) / (n + 2), 1 / (len(y) - n + 2))
+        scale, offset = np.ones(y.shape[1]), np.zeros(y.shape[1])
+        for _ in range(1000):
+            error = goal - _logistic(z * scale + offset)
+            scale += 0.1 * (error * z).mean(axis=0)
+            offset += 0.1 * error.mean(axis=0)
+        return scale, offset
 
-    def _vector(self, terms: set[str]) -> np.ndarray:
+    def _vector(self, words: list[str]) -> np.ndarray:
         out = np.zeros(len(self.vocabulary) + 1)
-        out[[self.vocabulary[t] for t in terms if t in self.vocabulary]] = 1
+        out[[self.vocabulary[t] for t in _terms(self._plain(words)) if t in self.vocabulary]] = 1
         out[-1] = 1
         return out
 
-    def _chances(self, x: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(x @ self.weights)))
-
     def classify(self, words: list[str]) -> dict[str, float]:
-        """Families of a passage with their probabilities, if likelier than not and confirmed by a notice."""
+        """Families of a passage, or unknown, with probabilities: those likelier than not; a notice confirms a family."""
         held = _terms(words)
-        likely = {f: float(p) for f, p in zip(FAMILIES, self._chances(self._vector(held))) if p >= 0.5}
-        return {f: p for f, p in likely.items() if max(len(n & held) / len(n) for n in _PAIRS[f]) >= CONFIRMED}
+        chances = _logistic(self._vector(words) @ self.weights * self.scale + self.offset)
+        likely = {f: float(p) for f, p in zip((*FAMILIES, UNKNOWN), chances) if p >= 0.5}
+        return {
+            f: p for f, p in likely.items()
+            if f == UNKNOWN or any(len(n & held) >= CONFIRMED * len(n) and n & _TELLING <= held for n in _PAIRS[f])
+        }
 
     def notices(self, text: str) -> list[tuple[str, float]]:
         """Family and probability of every notice; passages that overlap tell of one notice of a family."""
@@ -139,8 +238,14 @@ class LicenseModel:
                 continue
             words, last = _words(paragraph), {}
             cues = [i for i, w in enumerate(words) if w.startswith(CUES)]
-            for at in sorted({k * STEP for i in cues for k in range(max(0, i - SPAN + STEP) // STEP, i // STEP + 1)}):
-                for family, chance in self.classify(words[at : at + SPAN]).items():
+            starts = sorted({k * STEP for i in cues for k in range(max(0, i - SPAN + STEP) // STEP, i // STEP + 1)})
+            found = {at: self.classify(words[at : at + SPAN]) for at in starts}
+            named = {at for at, families in found.items() if families.keys() - {UNKNOWN}}
+            for at, families in found.items():
+                # Part of a known notice can look like one of another licence.
+                if any(near in named for near in range(at - SPAN + STEP, at + SPAN, STEP)):
+                    families.pop(UNKNOWN, None)
+                for family, chance in families.items():
                     if family in last and at - last[family][0] < SPAN:
                         k = last[family][1]
                         out[k] = family, max(chance, out[k][1])
@@ -160,7 +265,7 @@ def license_model() -> LicenseModel:
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licence families each document names, in how many notices, and how sure the surest is.
 
-    ``families`` is sorted and joined by
+    Notices of no known family count as ``unknown``.  ``families`` is sorted and joined by
     commas, and empty for a document without notices, also for null and empty
     texts.  Repeated rows give repeated results; other columns are not read.
     """

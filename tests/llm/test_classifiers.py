@@ -95,3 +95,18 @@ def test_wrapped_license_notices():
     assert families("# " + gpl.replace("\n", "\n# ") + "\n#\n# " + mit.replace("\n", "\n# ")) == ["GPL", "MIT"]
     assert families("/*\n * " + mit.replace(" ", "\n * ") + "\n */") == ["MIT"]
     assert families("SPDX-License-Identifier: MIT\nSPDX-License-Identifier: Apache-2.0") == ["Apache", "MIT"]
+
+
+def test_notices_of_other_licenses():
+    families = lambda text: [f for f, _ in license_model().notices(text)]
+    for text, family in {
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted": "ISC",
+        "are made available under the terms of the Eclipse Public License 2.0": "EPL",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation": "LGPL",
+        "This library is released under the Quillfeather License, version 2.": "unknown",
+        "The code is distributed under the terms of the Brambleworks Public License.": "unknown",
+    }.items():
+        assert families(text) == [family], text
+    for text in ("Her driving license was renewed in May", "You may obtain a copy of the License at the address below"):
+        assert families(text) == []
