@@ -15,6 +15,7 @@ from ledgerline.llm.line_dedup import remove_repeated_lines
 from ledgerline.llm.passage_dedup import remove_repeated_passages
 from ledgerline.llm.personal_data import find_personal_data
 from ledgerline.llm.piece_encoding import encoding_digests
+from ledgerline.llm.repeated_phrases import remove_recurring_passages
 from ledgerline.llm.token_counts import count_tokens
 from ledgerline.llm.toxicity import score_toxicity
 from ledgerline.sources.tables import read_source
@@ -78,3 +79,9 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that the corpus repeats, as a digest."""
     left = remove_repeated_passages(read_source(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def recurring_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one has, as a digest."""
+    left = remove_recurring_passages(read_source(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
