@@ -13,6 +13,7 @@ from ledgerline.llm.jaccard_join import near_duplicate_groups
 from ledgerline.llm.licenses import find_licenses
 from ledgerline.llm.line_dedup import remove_repeated_lines
 from ledgerline.llm.passage_dedup import remove_repeated_passages
+from ledgerline.llm.periodic_runs import find_periodic_runs
 from ledgerline.llm.personal_data import find_personal_data
 from ledgerline.llm.piece_encoding import encoding_digests
 from ledgerline.llm.repeated_phrases import remove_recurring_passages
@@ -85,3 +86,20 @@ def recurring_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 50 words that an earlier one has, as a digest."""
     left = remove_recurring_passages(read_source(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document: their number, the one with most periods, and digests of all and of the rest."""
+    periods = "array_max(transform(runs, r -> struct(r.length / r.period as periods, -r.start as a, -r.period as p, r.length as n)))"
+    lines = "array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n')), '')"
+    found = find_periodic_runs(docs).select("*", F.expr(periods).alias("most"))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("most.a")).alias("start"),
+        F.col("most.n").alias("length"),
+        (-F.col("most.p")).alias("period"),
+        F.expr("(1000 * most.n) div -most.p").alias("exponent_milli"),
+        F.sha2(F.expr(lines), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
