@@ -201,3 +201,19 @@ def read_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no complete table {table_location(namespace, name)}")
     return spark.read.parquet(version)
+
+
+# --- logs: tables that only grow ---------------------------------------------
+
+
+def append_rows(df: DataFrame, namespace: str, name: str) -> None:
+    """Add ``df`` to the log ``name`` of ``namespace``, all or nothing; earlier rows are not touched."""
+    write_table(df, namespace, name, replace=True)
+
+
+def read_log(spark: SparkSession, namespace: str, name: str) -> DataFrame | None:
+    """All rows ever added to a log, or None if there are no complete ones."""
+    location = table_location(namespace, name)
+    files = Files(spark, location)
+    parts = [f"{location}/{v}" for v in _versions(spark, location) if files.exists(f"{location}/{v}/_SUCCESS")]
+    return spark.read.parquet(*parts) if parts else None
