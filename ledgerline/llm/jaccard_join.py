@@ -146,7 +146,8 @@ def near_duplicate_groups(
     candidates = pin(entries.join(groups, "first"))
     wanted = candidates.select("node", F.col("doc.id").alias("id"), F.col("doc.h").alias("h")).distinct()
     texts = keyed.join(wanted, (keyed["h"] == wanted["h"]) & keyed["id"].eqNullSafe(wanted["id"])).select("node", "text")
-    sets = texts.mapInPandas(_sets(width), "node binary, tokens binary")
+    # Repeated rows give their text once each; one set for all of them is enough.
+    sets = texts.mapInPandas(_sets(width), "node binary, tokens binary").dropDuplicates(["node"])
     # A member of a large group meets each of its blocks once.
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")

@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.sources.tables import new_work_folder
+
+
+#: A line of nothing else is blank.
+BLANKS = " \t\r\v\f"
+
 
 def _key(id_col: str, text_col: str):
     """Tells documents apart; rows with equal id and text are one document."""
@@ -18,7 +24,7 @@ def _windows(docs: DataFrame, size: int) -> DataFrame:
         "doc",
         F.transform("lines", lambda x: F.xxhash64(x)).alias("a"),
         F.transform("lines", lambda x: F.xxhash64(F.lit("second"), x)).alias("b"),
-        F.transform("lines", lambda x: F.trim(x) == "").alias("blank"),
+        F.transform("lines", lambda x: F.btrim(x, F.lit(BLANKS)) == "").alias("blank"),
     )
     at = F.sequence(F.lit(0), F.size("a") - size)
     window = lambda i: F.struct(
@@ -42,7 +48,7 @@ def remove_repeated_lines(
 
     Returns the columns of ``docs``, with ``removed_col`` (if named) holding the
     number of lines taken out.  Null texts stay null; texts of fewer lines, and
-    windows of blank lines only, are left alone.  Rows that agree in id and text
+    windows of blank lines only (white space included), are left alone.  Rows that agree in id and text
     are one document and get the same text.  A null id sorts first.  A document
     of which nothing is left keeps its row, with an empty text.
     """
@@ -54,6 +60,10 @@ def remove_repeated_lines(
         .where(F.col("first") != F.col("last"))
         .select("a", "b", "first")
     )
+    # Read from files, the places of a very common window can be split among tasks when joined.
+    folder = new_work_folder(docs.sparkSession, "lines")
+    repeated.write.parquet(folder)
+    repeated = docs.sparkSession.read.parquet(folder)
     same_doc = F.col("doc") == F.col("first.doc")
     # The lines from which on a later occurrence is taken out.
     start = F.when(same_doc, F.greatest("line", F.col("first.line") + size)).otherwise(F.col("line"))

@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.row_filters import rows_where
+
 #: Letters of a word at most this far apart form a triple; each letter skipped costs a factor.
 REACH, GAP = 4, 0.6
 #: A word's likeness to a landmark counts to this power, so that chance likeness adds up to little.
@@ -256,20 +258,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, per_class: int, id_col:
     return docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text")).join(F.broadcast(ids), "doc_id")
 
 
-def score_toxicity(
-    docs: DataFrame, labels: DataFrame, per_class: int = 1500, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """How likely each document is labelled toxic, after training on labelled documents.
-
-    ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1); ``per_class`` bounds the
-    documents of either label that training takes.  Ids and labels are used for
-    nothing else.  Returns ``doc_id``, ``score`` from 0 to 1 and ``predicted``
-    (1 from 0.5 up).
-
-    Null and empty texts score as documents without a bad sentence.  Documents
-    with contradicting labels don't train.  Without labels of both kinds every
-    score is near the only one known, or 0.  Repeated rows give repeated results.
-    """
+def _scorer(docs: DataFrame, labels: DataFrame, per_class: int, id_col: str, text_col: str):
+    """Trained on labelled documents, scores batches of documents (doc_id, text), which keep their order."""
     rows = training_sample(docs, labels, per_class, id_col, text_col).select("text", "toxic").collect()
     model = docs.sparkSession.sparkContext.broadcast(train([r.text for r in rows], [r.toxic for r in rows]))
 
@@ -291,5 +281,34 @@ def score_toxicity(
                 chance = 1 / (1 + np.exp(-(m.slope * np.clip(worst, -5, 5) + m.offset)))
                 yield pd.DataFrame({"doc_id": part["doc_id"], "score": chance, "predicted": (chance >= 0.5).astype("int32")})
 
+    return score
+
+
+def without_toxic(
+    docs: DataFrame, labels: DataFrame, per_class: int = 1500, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The documents that :func:`score_toxicity` doesn't predict to be toxic, with all their columns.
+
+    Every row is decided by its own text, whether its id is missing, repeated or neither.
+    """
+    score = _scorer(docs, labels, per_class, id_col, text_col)
+    return rows_where(docs, id_col, text_col, score, lambda found: found["predicted"] == 0)
+
+
+def score_toxicity(
+    docs: DataFrame, labels: DataFrame, per_class: int = 1500, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """How likely each document is labelled toxic, after training on labelled documents.
+
+    ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1); ``per_class`` bounds the
+    documents of either label that training takes.  Ids and labels are used for
+    nothing else.  Returns ``doc_id``, ``score`` from 0 to 1 and ``predicted``
+    (1 from 0.5 up).
+
+    Null and empty texts score as documents without a bad sentence.  Documents
+    with contradicting labels don't train.  Without labels of both kinds every
+    score is near the only one known, or 0.  Repeated rows give repeated results.
+    """
+    score = _scorer(docs, labels, per_class, id_col, text_col)
     narrow = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
     return narrow.mapInPandas(score, "doc_id long, score double, predicted int")

@@ -39,3 +39,11 @@ def test_equals_comparing_all_pairs(spark, monkeypatch):
         monkeypatch.setattr(jaccard_join, "BLOCK", block)
         assert sorted(map(tuple, near_duplicate_groups(d, 4, 85).collect()), key=key) == expected
     assert near_duplicate_groups(d.limit(0)).count() == 0
+
+
+def test_very_many_repeated_rows(spark):
+    near = " ".join(f"w{i}" for i in range(100))
+    rows = spark.range(100_000).selectExpr("null as doc_id", f"'{near}' as text")
+    other = spark.createDataFrame([(5, near + " more"), (6, "none of it")], "doc_id long, text string")
+    got = near_duplicate_groups(rows.unionByName(other)).groupBy("component_id").count().collect()
+    assert {tuple(r) for r in got} == {(5, 100_001), (6, 1)}

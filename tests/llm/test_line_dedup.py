@@ -40,3 +40,10 @@ def test_equals_removal_by_hand(spark):
 def test_null_ids_come_first(spark):
     d = spark.createDataFrame([(1, "a\nb\nc\nd"), (None, "a\nb\nc")], "doc_id long, text string")
     assert {tuple(r) for r in remove_repeated_lines(d).collect()} == {(1, "d"), (None, "a\nb\nc")}
+
+
+def test_white_space_lines_are_blank(spark):
+    """Texts with Windows line ends, as if copied, keep their empty lines."""
+    text = "one{}\r\n\r\n\t\r\n\x0b\r\n\r\ntwo{}"
+    d = spark.createDataFrame([(i, text.format(i, i)) for i in range(3)], "doc_id long, text string")
+    assert {r.text for r in remove_repeated_lines(d).collect()} == {text.format(i, i) for i in range(3)}
