@@ -3,6 +3,9 @@
 Each stage takes (spark, documents, source folder) and returns the documents it
 keeps; ``run`` writes what a stage returns as Parquet to the shared folder before
 the next one reads it, so that a lost executor costs no finished stage.
+
+Every row is a document of its own and decided by its own text, also if its id is
+missing or another row has it, too.
 """
 
 from __future__ import annotations
@@ -10,24 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.decontamination import find_benchmark_text
+from ledgerline.llm.decontamination import without_benchmark_text
 from ledgerline.llm.jaccard_join import near_duplicate_groups
 from ledgerline.llm.line_dedup import remove_repeated_lines
 from ledgerline.llm.piece_encoding import encode_documents, with_digests
 from ledgerline.llm.queries import piece_model
-from ledgerline.llm.toxicity import score_toxicity
+from ledgerline.llm.toxicity import without_toxic
 from ledgerline.sources.tables import new_work_folder, read_source
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with these ids; those without an id stay out of such decisions and are kept."""
-    return docs.join(ids.distinct(), "doc_id", "left_semi").unionByName(docs.where("doc_id is null")).select(docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are not likelier toxic than not."""
-    scores = score_toxicity(docs, read_source(spark, folder, "labels"))
-    return docs.join(scores.where("predicted = 1").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without_toxic(docs, read_source(spark, folder, "labels"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,15 +36,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates."""
-    groups = near_duplicate_groups(docs)
-    return _only(docs, groups.where("doc_id = component_id").select("doc_id"))
+    """One document, that with the smallest id, of each group of near-duplicates; one without an id only if none has one."""
+    # The documents come from files, so each gets the same number whenever it is read.
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    groups = near_duplicate_groups(numbered, id_col="_row").withColumnRenamed("doc_id", "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = groups.join(numbered.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("_first"))
+    return numbered.join(kept.select("_first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    hits = find_benchmark_text(docs, read_source(spark, folder, "benchmark")).where("contaminated")
-    return docs.join(hits.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without_benchmark_text(docs, read_source(spark, folder, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
