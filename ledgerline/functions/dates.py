@@ -33,3 +33,8 @@ def parses_as(c: Column | str, fmt: str) -> Column:
 def parse_date(c: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
     """First successful strict parse of the trimmed text, else NULL."""
     return F.coalesce(*[parses_as(c, f) for f in formats])
+
+
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of a timestamp, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_timestamp(_col(ts)) / 86_400).cast("int"))

@@ -38,3 +38,8 @@ def name_key(c: Column | str) -> Column:
     folded = _fold_name(_col(c))
     # (?U): also blanks beyond ASCII, such as the non-breaking space.
     return F.trim(F.regexp_replace(folded, r"(?U)\s+", " "))
+
+
+def filled(c: Column | str) -> Column:
+    """Text without outer white space of any kind; NULL if nothing is left."""
+    return F.nullif(F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", ""), F.lit(""))
