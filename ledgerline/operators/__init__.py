@@ -1,6 +1,7 @@
 """Schema-free operators that keep working when one key holds a third of the rows."""
 
+from ledgerline.operators.joins import salted_join
 from ledgerline.operators.ranking import global_row_number, ntile_of, rank_by
 from ledgerline.operators.running import running_total
 
-__all__ = ["global_row_number", "ntile_of", "rank_by", "running_total"]
+__all__ = ["global_row_number", "ntile_of", "rank_by", "running_total", "salted_join"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerline.plans.model_sql import MODEL_WITH, ratio
+from ledgerline.plans.model_sql import LINES_CTE, MODEL_WITH, ratio
 
 _DL = "dl AS (SELECT * FROM lines WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)"
 
@@ -58,3 +58,14 @@ SELECT customer_id, last_order_date,
   CAST((SELECT max(order_date) FROM lines) - last_order_date AS INTEGER) AS days_since_last, max_gap_days,
   CAST((SELECT max(order_date) FROM lines) - last_order_date AS INTEGER) > max_gap_days AS overdue
 FROM per"""
+
+CUSTOMER_TRAILING_SALES_SQL = f"""WITH {LINES_CTE},
+known AS (SELECT * FROM lines WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+days AS (SELECT DISTINCT customer_id, order_date AS d FROM known),
+sums AS (
+  SELECT days.customer_id, d AS order_date,
+    count(DISTINCT CASE WHEN order_date > d - 90 THEN order_id END) AS orders_90d,
+    CAST(coalesce(sum(CASE WHEN order_date > d - 90 THEN sales END), 0) AS DECIMAL(28,2)) AS sales_90d,
+    CAST(coalesce(sum(CASE WHEN order_date <= d - 90 THEN sales END), 0) AS DECIMAL(28,2)) AS sales_before
+  FROM days JOIN known ON known.customer_id = days.customer_id AND order_date BETWEEN d - 179 AND d GROUP BY 1, 2)
+SELECT *, CAST(sales_90d - sales_before AS DECIMAL(28,2)) AS sales_change FROM sums"""

@@ -8,10 +8,10 @@ pieces in any order, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import parse_date
+from ledgerline.functions.dates import parse_date, utc_date
 from ledgerline.functions.money import TOTAL
 from ledgerline.plans.model import LINE_KEY, SalesModel, build_order_lines, line_fields, query
 from ledgerline.sources.tables import RAW_COLUMNS, RECORD_COLUMNS
@@ -125,3 +125,70 @@ def customer_segment_history(m: SalesModel) -> DataFrame:
         F.col("_before").isNull() | (F.col("_before") != F.col("segment"))
     )
     return starts.select("customer_id", "segment", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"))
+
+
+def _month_number(day: Column | str) -> Column:
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+@query
+def sales_as_reported(m: SalesModel) -> DataFrame:
+    """Sales and profit of each order month as the books stood at every month end.
+
+    A version of a record holds from the month it was loaded in until a month with a
+    newer one; a line is in the books while any record's version gives it.  So each
+    line comes and goes a few times at most, and running sums over these changes give
+    all months' books without building any of them.
+    """
+    raw = m.raw.select(*RAW_COLUMNS).unionByName(_require_late(m).select(*RAW_COLUMNS))
+    # In each month only a record's last version counts.
+    versions = raw.withColumn("_since", _month_number(utc_date("loaded_at"))).groupBy("row_id", "_since")
+    payload = [c for c in RAW_COLUMNS if c not in ("row_id", "loaded_at")]
+    last = versions.agg(F.max(F.struct("loaded_at", *payload)).alias("_v"))
+    next_one = F.lead("_since").over(Window.partitionBy("row_id").orderBy("_since"))
+    months = raw.agg(*[_month_number(utc_date(f("loaded_at"))).cast("int").alias(n) for n, f in (("a", F.min), ("z", F.max))])
+    end = months.select(F.col("z") + 1).scalar()
+    held = last.select("_since", F.coalesce(next_one, end).alias("_until"), *[F.col(f"_v.{c}").alias(c) for c in payload])
+
+    # Versions that give the same line without a break between them count once.
+    spans = line_fields(held, "_since", "_until").groupBy(*LINE_KEY, "_since").agg(F.max("_until").alias("_until"))
+    in_order = Window.partitionBy(*LINE_KEY).orderBy("_since")
+    before = F.max("_until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    number = F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = (
+        spans.withColumn("_new", F.coalesce(F.col("_since") > before, F.lit(True)).cast("int"))
+        .withColumn("_span", number)
+        .groupBy(*LINE_KEY, "_span")
+        .agg(F.min("_since").alias("_since"), F.max("_until").alias("_until"))
+    )
+    changes = (
+        joined.select(
+            F.year("order_date").alias("year"),
+            F.month("order_date").alias("month"),
+            "sales",
+            "profit",
+            F.inline(
+                F.array(
+                    F.struct(F.col("_since").alias("_at"), F.lit(1).alias("_sign")),
+                    F.struct(F.col("_until").alias("_at"), F.lit(-1).alias("_sign")),
+                )
+            ),
+        )
+        .groupBy("year", "month", "_at")
+        .agg(F.sum("_sign").alias("lines"), *[F.sum(F.col(c) * F.col("_sign")).alias(c) for c in ("sales", "profit")])
+    )
+    # From here on there is a row for each pair of months at most.
+    books = Window.partitionBy("year", "month").orderBy("_at")
+    so_far = books.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stands = changes.select(
+        "year",
+        "month",
+        F.sum("lines").over(so_far).alias("lines"),
+        *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast(TOTAL).alias(f"total_{c}") for c in ("sales", "profit")],
+        F.col("_at").alias("_first"),
+        (F.coalesce(F.lead("_at").over(books), end) - 1).alias("_last"),
+    ).where("lines > 0 and _first <= _last")
+    month_end = F.last_day(F.make_date((F.col("_m") / 12).cast("int"), F.col("_m") % 12 + 1, F.lit(1)))
+    return stands.withColumn("_m", F.explode(F.sequence("_first", "_last"))).select(
+        month_end.alias("as_of"), "year", "month", "lines", "total_sales", "total_profit"
+    )

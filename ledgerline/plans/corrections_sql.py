@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerline.plans.model_sql import sql_lines, sql_parse_date
+from ledgerline.plans.model_sql import sql_line_fields, sql_lines, sql_parse_date
 
 _COLUMNS = [
     "row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "customer_name", "segment",
@@ -59,3 +59,15 @@ days AS (
 marked AS (SELECT *, lag(segment) OVER (PARTITION BY customer_id ORDER BY d) AS earlier FROM days)
 SELECT customer_id, segment, d AS valid_from, lead(d) OVER (PARTITION BY customer_id ORDER BY d) AS valid_to
 FROM marked WHERE earlier IS DISTINCT FROM segment"""
+
+
+_EVER = "(SELECT * FROM order_rows UNION ALL SELECT * FROM late_rows)"
+SALES_AS_REPORTED_SQL = f"""WITH span AS (SELECT min(loaded_at) AS a, max(loaded_at) AS z FROM {_EVER}),
+ends AS (SELECT last_day(CAST(unnest(generate_series(date_trunc('month', a), z, INTERVAL 1 MONTH)) AS DATE)) AS as_of FROM span),
+known AS (
+  SELECT as_of, {_ALL} FROM (
+    SELECT as_of, r.*, row_number() OVER (PARTITION BY as_of, row_id ORDER BY loaded_at DESC) AS rn
+    FROM ends JOIN {_EVER} r ON CAST(loaded_at AS DATE) <= as_of) WHERE rn = 1),
+books AS (SELECT DISTINCT * FROM ({sql_line_fields('known', ', as_of')}))
+SELECT as_of, {_MONTH}, count(*) AS lines, CAST(coalesce(sum(sales), 0) AS DECIMAL(28,2)) AS total_sales,
+  CAST(coalesce(sum(profit), 0) AS DECIMAL(28,2)) AS total_profit FROM books GROUP BY 1, 2, 3"""

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import TOTAL, mean_half_up
+from ledgerline.operators.joins import salted_join
 from ledgerline.operators.ranking import rank_by
 from ledgerline.operators.running import running_total
 from ledgerline.plans.model import SalesModel, query
@@ -69,11 +70,10 @@ def lines_above_average_fanout(m: SalesModel) -> DataFrame:
     lines = m.lines
     total, count, avg = _line_mean(lines)
     above = lines.where(F.col("sales") * count > total)
-    return (
-        above.join(m.customers.select("customer_id", "customer_name"), "customer_id")
-        .join(m.products.select("product_id", "product_name"), "product_id")
-        .select("order_id", "customer_name", "product_name", "sales", avg.alias("avg_sales"))
-    )
+    per_customer, per_product = m.raw_rows_per("customer_id"), m.raw_rows_per("product_id")
+    named = salted_join(above, m.customers.select("customer_id", "customer_name"), "customer_id", per_customer)
+    named = salted_join(named, m.products.select("product_id", "product_name"), "product_id", per_product)
+    return named.select("order_id", "customer_name", "product_name", "sales", avg.alias("avg_sales"))
 
 
 @query
@@ -417,18 +417,11 @@ def customer_ranking_fanout(m: SalesModel, strategy: str = "distributed") -> Dat
 @query
 def purchase_sequence_fanout(m: SalesModel, strategy: str = "hierarchical") -> DataFrame:
     """Purchase sequence over (line, customer row) pairs, numbering each repeat."""
-    pairs = m.lines.where(F.col("customer_id").isNotNull()).join(
-        m.customers.select(
-            "customer_id",
-            "customer_name",
-            "segment",
-            "city",
-            "state",
-            F.col("region").alias("row_region"),
-            "country",
-        ),
-        "customer_id",
+    addresses = m.customers.select(
+        "customer_id", "customer_name", "segment", "city", "state", F.col("region").alias("row_region"), "country"
     )
+    lines = m.lines.where(F.col("customer_id").isNotNull())
+    pairs = salted_join(lines, addresses, "customer_id", m.raw_rows_per("customer_id"))
     tail = [
         F.col(c).asc_nulls_first()
         for c in ["product_id", "sales", "customer_name", "segment", "city", "state", "row_region", "country", *_LINE_TIE_BREAK]

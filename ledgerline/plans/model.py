@@ -174,6 +174,10 @@ class SalesModel:
     def product_labels(self) -> DataFrame:
         return product_labels(self.raw).drop("raw_rows")
 
+    def raw_rows_per(self, key: str) -> DataFrame:
+        """How many raw rows hold each id: tells joins which ids have very many lines."""
+        return self.raw.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+
     def customer_orders(self) -> DataFrame:
         """Per (customer, order) pre-aggregate of the lines with a customer.
 

@@ -6,29 +6,31 @@ of equally frequent ones.  A second repair changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.sources.tables import RAW_COLUMNS, new_work_folder, read_raw, read_table, write_table
+from ledgerline.functions.text import filled
+from ledgerline.operators.joins import salted_join
+from ledgerline.sources.tables import RAW_COLUMNS, new_work_folder, pin, read_raw, read_table, write_table
 
 REPAIRED = ("customer_id", "customer_name", "region", "postal_code", "product_id")
 
 
-def _trimmed(c: str) -> Column:
-    """Text without outer white space of any kind; NULL if nothing is left."""
-    return F.nullif(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""), F.lit(""))
-
-
 def with_usual(rows: DataFrame, value: str, *clue: str) -> DataFrame:
     """``rows`` with the usual ``value`` of their ``clue`` columns as ``_usual`` (NULL if there is none)."""
-    known = rows.dropna(subset=list(clue)).where(_trimmed(value).isNotNull())
+    known = rows.dropna(subset=list(clue)).where(filled(value).isNotNull())
     usual = (
         known.groupBy(*clue, value)
         .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy(*clue)
-        .agg(F.min(F.struct(-F.col("_n"), F.col(value).alias("value"))).getField("value").alias("_usual"))
+        .agg(
+            F.min(F.struct(-F.col("_n"), F.col(value).alias("value"))).getField("value").alias("_usual"),
+            F.sum("_n").alias("n"),
+        )
     )
-    return rows.join(usual, list(clue), "left")
+    # Read three times below, and by every later repair.
+    usual = pin(usual)
+    return salted_join(rows, usual.drop("n"), clue, usual.select(*clue, "n"), "left")
 
 
 def repair_rows(raw: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def repair_rows(raw: DataFrame) -> DataFrame:
     from the state and city, missing product ids from the product name.
     """
     rows = raw.select(*RAW_COLUMNS).dropDuplicates(["row_id", "loaded_at"])
-    rows = rows.withColumns({f"_old_{c}": F.col(c) for c in REPAIRED}).withColumn("customer_id", _trimmed("customer_id"))
+    rows = rows.withColumns({f"_old_{c}": F.col(c) for c in REPAIRED}).withColumn("customer_id", filled("customer_id"))
     steps = [
         ("customer_id", ("order_id",), True),
         ("customer_name", ("customer_id",), False),
@@ -50,7 +52,7 @@ def repair_rows(raw: DataFrame) -> DataFrame:
     for column, clue, only_missing in steps:
         new = F.coalesce("_usual", column)
         if only_missing:
-            new = F.when(_trimmed(column).isNull(), new).otherwise(F.col(column))
+            new = F.when(filled(column).isNull(), new).otherwise(F.col(column))
         rows = with_usual(rows, column, *clue).withColumn(column, new).drop("_usual")
     change = [
         F.when(

@@ -11,13 +11,16 @@ Spark's window functions suffice.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import TOTAL, mean_half_up, ratio_half_up
+from ledgerline.operators.joins import salted_join
 from ledgerline.plans.customers import largest_order_per_customer
-from ledgerline.plans.model import LINE_KEY, SalesModel, line_fields, query
+from ledgerline.plans.model import LINE_KEY, SalesModel, line_fields, product_labels, query
+from ledgerline.sources.tables import pin
 
 
 def _join_small(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -170,7 +173,7 @@ def regional_performance_fanout(m: SalesModel) -> DataFrame:
         F.count(F.lit(1)).alias("_rows")
     )
     per_co = m.customer_orders()
-    per_cr_o = per_co.join(rows, "customer_id")
+    per_cr_o = salted_join(per_co, rows, "customer_id", m.raw_rows_per("customer_id"))
     by_order = per_cr_o.groupBy("region", "order_id").agg(
         F.sum(F.col("order_sales") * F.col("_rows")).alias("s"),
         F.sum(F.col("order_profit") * F.col("_rows")).alias("p"),
@@ -217,7 +220,8 @@ def state_performance(m: SalesModel) -> DataFrame:
 @query
 def segment_performance(m: SalesModel) -> DataFrame:
     """Customers, orders, sales, profit and sales per customer for each label segment."""
-    per_co = m.customer_orders().join(m.customer_labels.select("customer_id", "segment"), "customer_id")
+    segments = m.customer_labels.select("customer_id", "segment")
+    per_co = salted_join(m.customer_orders(), segments, "customer_id", m.raw_rows_per("customer_id"))
     orders = per_co.groupBy("segment", "order_id").agg(F.count(F.lit(1)).alias("_c")).groupBy("segment").agg(
         F.count(F.lit(1)).alias("orders")
     )
@@ -470,3 +474,46 @@ def ship_mode_margin(m: SalesModel) -> DataFrame:
         _margin("total_profit", "total_sales").alias("margin_pct"),
         mean_half_up("_lead_sum", "_lead_n", precision=20).alias("avg_lead_days"),
     )
+
+
+@query
+def sales_subtotals(m: SalesModel) -> DataFrame:
+    """Sales, orders and customers by region, category and year, with every subtotal and the grand total.
+
+    ``by_region``, ``by_category`` and ``by_year`` tell a column left out of a subtotal
+    from a missing value.  Lines are reduced to one row per customer and order before
+    they are counted for each of the eight levels.
+    """
+    keys = ["region", "category", "year"]
+    levels = [f"by_{k}" for k in keys]
+    lines = m.lines.select("*", F.col("sale_region").alias("region"), F.year("order_date").alias("year"))
+    labelled = m.with_labels(lines, product_labels(m.raw).select("product_id", "category", "raw_rows"), "product_id")
+    fine = pin(
+        labelled.groupBy(*keys, "customer_id", "order_id").agg(F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
+    )
+    every = F.array(*[F.struct(*[F.lit(k in kept).alias(f"by_{k}") for k in keys]) for kept in _subsets(keys)])
+
+    def at_all_levels(rows: DataFrame, *rest: str) -> DataFrame:
+        kept = [F.when(F.col(f"by_{k}"), F.col(k)).alias(k) for k in keys]
+        return rows.select(*keys, *rest, F.inline(every)).select(*levels, *kept, *rest)
+
+    def distinct(column: str, name: str) -> DataFrame:
+        known = fine.where(F.col(column).isNotNull()).select(*keys, column).distinct()
+        return at_all_levels(known, column).distinct().groupBy(*levels, *keys).agg(F.count(F.lit(1)).alias(name))
+
+    sums = fine.groupBy(*keys).agg(F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
+    parts = [at_all_levels(sums, "sales", "profit"), distinct("customer_id", "customers"), distinct("order_id", "orders")]
+    return (
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        .groupBy(*levels, *keys)
+        .agg(
+            F.coalesce(F.sum("customers"), F.lit(0)).alias("customers"),
+            F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+            F.sum("sales").cast(TOTAL).alias("total_sales"),
+            F.sum("profit").cast(TOTAL).alias("total_profit"),
+        )
+    )
+
+
+def _subsets(names: list[str]) -> list[tuple[str, ...]]:
+    return [kept for n in range(len(names) + 1) for kept in combinations(names, n)]

@@ -155,3 +155,11 @@ g AS (SELECT ship_mode, segment, count(*) AS lines, {_tot('sum(sales)')} AS tota
 SELECT ship_mode, segment, lines, total_sales, total_profit,
   {ratio('total_profit', 'total_sales', 1, factor=100)} AS margin_pct, {ratio('ls', 'ln', 2)} AS avg_lead_days
 FROM g"""
+
+SALES_SUBTOTALS_SQL = f"""{MODEL_WITH}, l AS (
+  SELECT l.*, sale_region AS region, category, CAST(year(order_date) AS INTEGER) AS "year"
+  FROM lines l LEFT JOIN product_labels p ON l.product_id = p.product_id)
+SELECT grouping(region) = 0 AS by_region, grouping(category) = 0 AS by_category, grouping("year") = 0 AS by_year,
+  region, category, "year", count(DISTINCT customer_id) AS customers, count(DISTINCT order_id) AS orders,
+  {_tot('sum(sales)')} AS total_sales, {_tot('sum(profit)')} AS total_profit
+FROM l GROUP BY CUBE (region, category, "year") HAVING count(*) > 0"""
