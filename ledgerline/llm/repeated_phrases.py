@@ -18,15 +18,14 @@ A passage is a run of ``length`` words.  Three steps:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
 
-import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.word_hashes import RollingHash, hash_words, mixed
+from ledgerline.llm.word_automaton import WordAutomaton
+from ledgerline.llm.word_hashes import RollingHash, hash_words
 from ledgerline.sources.tables import new_work_folder
 
 #: First words of a passage among which its anchor starts.
@@ -42,10 +41,7 @@ _NO_ID = 2**63 - 1
 
 
 def segments(words: list[bytes], length: int) -> np.ndarray:
-    """Rows (anchor, kind, first passage, last passage) of a text's segments.
-
-    ``kind`` stands for all words of the segment and where its anchor is.
-    """
+    """Rows (anchor, kind, first passage, last passage) of a text's segments; ``kind`` stands for all their words."""
     n = len(words) - length + 1
     if n < 1:
         return np.zeros((0, 4), np.int64)
@@ -61,40 +57,37 @@ def segments(words: list[bytes], length: int) -> np.ndarray:
     last = np.r_[first[1:] - 1, n - 1]
     anchor = anchor[first]
     core = rolling.of(anchor, anchor + length - REACH + 1)
-    kind = rolling.of(first, last + length) ^ mixed((anchor - first).astype(np.uint64) + np.uint64(1))
+    kind = rolling.of(first, last + length)
     return np.stack([core.view(np.int64), kind.view(np.int64), first, last], axis=1)
 
 
-def _pieces(text: str, length: int, piece: int) -> Iterator[tuple[int, list[bytes]]]:
+def _pieces(text: str, length: int, piece: int) -> Iterator[list[bytes]]:
     """The words of a text in turns that overlap by all but one word of a passage."""
     words = text.encode().split()
     for at in range(0, max(1, len(words) - length + 1), piece):
-        yield at, words[at : at + piece + length - 1]
+        yield words[at : at + piece + length - 1]
 
 
 def _parse(length: int, piece: int):
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["anchor", "kind", "doc", "row"]
         for batch in batches:
             found, size = [], 0
             for doc, row, text in zip(batch["doc"], batch["row"], batch["text"], strict=True):
-                for at, words in _pieces(text, length, piece):
-                    part = segments(words, length)
-                    part[:, 2:] += at
+                for words in _pieces(text, length, piece):
+                    part = segments(words, length)[:, :2]
                     found.append(np.c_[part, np.full(len(part), doc), np.full(len(part), row)])
                     size += len(part)
                 if size > 100_000:
-                    yield pd.DataFrame(np.concatenate(found), columns=_SEGMENT)
+                    yield pd.DataFrame(np.concatenate(found), columns=names)
                     found, size = [], 0
             if found:
-                yield pd.DataFrame(np.concatenate(found), columns=_SEGMENT)
+                yield pd.DataFrame(np.concatenate(found), columns=names)
 
     return parse
 
 
-_SEGMENT = ["anchor", "kind", "first", "last", "doc", "row"]
-
-
-def _texts(length: int):
+def _texts(length: int, piece: int):
     """The words of one segment of each kind, cut from the documents that have them."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -102,10 +95,12 @@ def _texts(length: int):
             for at in range(0, len(batch), 200):
                 rows = []
                 for text, kinds in zip(batch["text"][at : at + 200], batch["kinds"][at : at + 200], strict=True):
-                    words = text.encode().split()
-                    for k in kinds:
-                        part = b" ".join(words[k["first"] : k["last"] + length]).decode()
-                        rows.append((k["anchor"], k["kind"], k["least"], k["greatest"], k["alone"], part))
+                    wanted = {(k["anchor"], k["kind"]): (k["least"], k["greatest"], k["alone"]) for k in kinds}
+                    for words in _pieces(text, length, piece):
+                        for anchor, kind, first, last in segments(words, length).tolist():
+                            about = wanted.pop((anchor, kind), None)
+                            if about:
+                                rows.append((anchor, kind, *about, b" ".join(words[first : last + length]).decode()))
                 yield pd.DataFrame(rows, columns=["anchor", "kind", "least", "greatest", "alone", "words"])
 
     return cut
@@ -133,38 +128,16 @@ def _passages(length: int):
     return split
 
 
-class _Automaton:
-    """Finds phrases in lists of words.
-
-    Words are written as two characters, as the automaton goes through the
-    branches of a state one by one and words would give it too many.
-    """
-
-    def __init__(self, phrases: list[tuple[str, int]]):
-        numbers: dict[bytes, int] = {}
-        split = [([numbers.setdefault(w, len(numbers) + 1) for w in p.encode().split()], doc) for p, doc in phrases]
-        base = int(len(numbers) ** 0.5) + 1
-        self.codes = {w: chr(0x10000 + n // base) + chr(0x20000 + n % base) for w, n in numbers.items()}
-        code = ["", *self.codes.values()]
-        self.found = ahocorasick.Automaton()
-        for phrase, doc in split:
-            key = "".join([code[n] for n in phrase])
-            self.found.add_word(key, (len(phrase), min(doc, self.found.get(key, (0, doc))[1])))
-        if phrases:
-            self.found.make_automaton()
-
-    def earlier(self, words: list[bytes], doc: int) -> np.ndarray | None:
-        """Which of the words stand in a phrase that a document before this one has."""
-        if not len(self.found):
-            return None
-        edges = None
-        for end, (size, source) in self.found.iter("".join(map(self.codes.get, words, repeat("--")))):
-            if source < doc:
-                if edges is None:
-                    edges = np.zeros(len(words) + 1, np.int32)
-                edges[end // 2 + 1 - size] += 1
-                edges[end // 2 + 1] -= 1
-        return None if edges is None else np.cumsum(edges[:-1]) > 0
+def _earlier(automaton: WordAutomaton, words: list[bytes], doc: int) -> np.ndarray | None:
+    """Which of the words stand in a phrase that a document before this one has; None if none do."""
+    edges = None
+    for start, end, source in automaton.search(words):
+        if source < doc:
+            if edges is None:
+                edges = np.zeros(len(words) + 1, np.int32)
+            edges[start] += 1
+            edges[end] -= 1
+    return None if edges is None else np.cumsum(edges[:-1]) > 0
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -180,12 +153,12 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if at != block:
                     block, phrases, automaton = at, [], None
                 if phrase is not None:
-                    phrases.append((phrase, int(least)))
+                    phrases.append((phrase.encode().split(), int(least)))
                     continue
                 if automaton is None:
-                    automaton, phrases = _Automaton(phrases), []
+                    automaton, phrases = WordAutomaton(phrases, min), []
                 words = text.encode().split()
-                gone = automaton.earlier(words, int(doc))
+                gone = _earlier(automaton, words, int(doc))
                 left = words if gone is None else [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
                 known = None if doc == _NO_ID else int(doc)
                 rows.append((known, len(words), len(words) - len(left), b" ".join(left).decode()))
@@ -213,37 +186,34 @@ def remove_recurring_passages(
     folder = new_work_folder(spark, "phrases")
 
     def kept(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     whole = docs.select(
         F.coalesce(docs[id_col].cast("long"), F.lit(_NO_ID)).alias("doc"),
         F.coalesce(docs[text_col], F.lit("")).alias("text"),
     ).withColumn("row", F.xxhash64("doc", "text"))
-    found = kept(
-        whole.select("doc", "row", "text").mapInPandas(
-            _parse(length, PIECE), "anchor long, kind long, first int, last int, doc long, row long"
-        ),
-        "segments",
+    parsed = whole.select("doc", "row", "text").mapInPandas(
+        _parse(length, PIECE), "anchor long, kind long, doc long, row long"
     )
+    found = kept(parsed, "segments")
     n_blocks = found.count() // BLOCK_SEGMENTS + 1
 
-    kinds = found.groupBy("anchor", "kind").agg(
-        F.min("doc").alias("least"), F.max("doc").alias("greatest"), F.min(F.struct("row", "first", "last")).alias("at")
+    # Written to files, the segments of a very common anchor can be split among tasks when joined.
+    shared = found.groupBy("anchor").agg(
+        F.min("doc").alias("a"), F.max("doc").alias("z"), (F.min("kind") == F.max("kind")).alias("alone")
     )
-    kinds = kept(kinds, "kinds")
-    shared = (
-        kinds.groupBy("anchor")
-        .agg(F.min("least").alias("a"), F.max("greatest").alias("z"), (F.count("*") == 1).alias("alone"))
-        .where("a < z")
-        .select("anchor", "alone")
+    shared = kept(shared.where("a < z").select("anchor", "alone"), "shared")
+    found = kept(found.join(shared, "anchor"), "candidates")
+    kinds = found.groupBy("anchor", "kind", "alone").agg(
+        F.min("doc").alias("least"), F.max("doc").alias("greatest"), F.min("row").alias("row")
     )
-    one = F.struct("anchor", "kind", "at.first", "at.last", "least", "greatest", "alone")
-    wanted = kinds.join(shared, "anchor").groupBy("at.row").agg(F.collect_list(one).alias("kinds"))
+    one = F.struct("anchor", "kind", "least", "greatest", "alone")
+    wanted = kinds.groupBy("row").agg(F.collect_list(one).alias("kinds"))
     sources = whole.select("row", "text").join(wanted, "row").dropDuplicates(["row"]).select("text", "kinds")
     texts = kept(
         sources.mapInPandas(
-            _texts(length), "anchor long, kind long, least long, greatest long, alone boolean, words string"
+            _texts(length, PIECE), "anchor long, kind long, least long, greatest long, alone boolean, words string"
         ),
         "texts",
     )
@@ -252,30 +222,34 @@ def remove_recurring_passages(
     passages = texts.where("not alone").mapInPandas(
         _passages(length), "anchor long, kind long, least long, greatest long, passage long, start int"
     )
-    together = (
-        passages.groupBy("anchor", "passage")
-        .agg(
-            F.min("least").alias("least"),
-            F.max("greatest").alias("greatest"),
-            F.bit_xor(F.xxhash64("kind")).alias("company"),
-            F.min(F.struct("kind", "start")).alias("at"),
-        )
-        .where("least < greatest")
-        .groupBy("anchor", "at.kind", "company")
-        .agg(F.min("least").alias("least"), F.min("at.start").alias("start"), F.max("at.start").alias("end"))
+    equal = Window.partitionBy("anchor", "passage")
+    together = passages.select(
+        "anchor",
+        "kind",
+        "start",
+        F.min("least").over(equal).alias("least"),
+        F.max("greatest").over(equal).alias("greatest"),
+        F.bit_xor(F.xxhash64("kind")).over(equal).alias("company"),
+    ).where("least < greatest")
+    parts = together.groupBy("anchor", "kind", "company").agg(
+        F.min("least").alias("least"), F.min("start").alias("start"), F.max("start").alias("end")
     )
-    part = F.array_join(F.slice(F.split("words", " "), F.col("start") + 1, F.col("end") - F.col("start") + length), " ")
-    several = texts.select("anchor", "kind", "words").join(together, ["anchor", "kind"])
-    phrases = kept(
-        several.select("anchor", "least", part.alias("phrase")).unionByName(
-            texts.where("alone").select("anchor", "least", F.col("words").alias("phrase"))
-        ),
-        "recurring",
+    whole_segments = texts.where("alone").selectExpr("anchor", "kind", "0L company", "least", "0 start", "null end")
+    held = kept(parts.unionByName(whole_segments), "held")
+    phrases = held.groupBy("anchor", "company").agg(
+        F.min("least").alias("least"), F.min(F.struct("kind", "start", "end")).alias("at")
     )
+    phrases = phrases.select("anchor", "company", "least", "at.*").join(texts.select("anchor", "kind", "words"), ["anchor", "kind"])
+    part = F.slice(F.split("words", " "), F.col("start") + 1, F.col("end") - F.col("start") + length)
+    phrase = F.coalesce(F.array_join(part, " "), "words").alias("phrase")
 
     block = F.pmod("row", F.lit(n_blocks)).alias("block")
-    holders = found.groupBy("anchor", block).agg(F.max("doc").alias("latest"))
-    needed = holders.join(phrases, "anchor").where("latest > least").select("block", "phrase", "least")
+    holders = found.select("anchor", "kind", "doc", block).join(held, ["anchor", "kind"]).where("doc > least")
+    needed = (
+        holders.select("block", "anchor", "company")
+        .distinct()
+        .join(phrases.select("anchor", "company", "least", phrase), ["anchor", "company"])
+    )
     stream = needed.selectExpr("block", "phrase", "least", "null as doc", "null as text").unionByName(
         whole.select(block, F.lit(None).alias("phrase"), F.lit(None).alias("least"), "doc", "text")
     )
