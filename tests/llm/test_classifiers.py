@@ -6,6 +6,7 @@ import re
 from ledgerline.llm.licenses import find_licenses, license_model
 from ledgerline.llm.personal_data import all_spans, find_personal_data, luhn, strict_spans, trained_field
 from ledgerline.llm.toxicity import Landmarks, score_toxicity
+from license_samples import NO_NOTICES, NOTICES
 
 
 def test_toxicity_on_held_out_documents(spark):
@@ -110,3 +111,10 @@ def test_notices_of_other_licenses():
         assert families(text) == [family], text
     for text in ("Her driving license was renewed in May", "You may obtain a copy of the License at the address below"):
         assert families(text) == []
+
+
+def test_notices_as_they_stand_in_files():
+    families = lambda text: sorted({f for f, _ in license_model().notices(text)})
+    assert len(NOTICES) > 50
+    assert {text: families(text) for text, _ in NOTICES} == {text: [family] for text, family in NOTICES}
+    assert [text for text in NO_NOTICES if families(text)] == []
