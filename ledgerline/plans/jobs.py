@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans import behaviour, customers, profile, sales
+from ledgerline.plans import behaviour, customers, pricing, profile, quality, sales
 from ledgerline.plans.corrections import latest_versions
 from ledgerline.plans.model import SalesModel, build_customers, build_order_lines, build_products
 from ledgerline.plans.profile import counts_of
@@ -159,6 +159,13 @@ REPORTS = {
     "discount_profitability": sales.discount_profitability,
     "customer_order_intervals": behaviour.customer_order_intervals,
     "new_vs_returning_by_month": behaviour.new_vs_returning_by_month,
+    "customer_churn_flags": behaviour.customer_churn_flags,
+    "customer_trailing_sales": behaviour.customer_trailing_sales,
+    "customer_addresses": quality.customer_addresses,
+    "category_seasonality": sales.category_seasonality,
+    "sales_subtotals": sales.sales_subtotals,
+    "ship_mode_margin": sales.ship_mode_margin,
+    "discount_band_elasticity": pricing.discount_band_elasticity,
 }
 
 

@@ -23,7 +23,7 @@ BUCKET_ROWS = 5_000_000
 def store_lines_in_buckets(lines: DataFrame, table: str, buckets: int, folder: str) -> None:
     """Write ``lines`` to a new folder under ``folder`` and let the catalog table ``table`` point there.
 
-    The table changes at once when all files are complete; those it had before stay.
+    Files of earlier runs stay.  While the entry is replaced, readers may find no table for a moment.
     """
     spark = lines.sparkSession
     path = f"{folder.rstrip('/')}/{table}-{uuid.uuid4().hex[:12]}"
