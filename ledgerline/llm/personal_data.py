@@ -204,11 +204,14 @@ def trained_field(lines: int = 500, rounds: int = 120) -> np.ndarray:
     return w
 
 
+#: How a spelt-out @ begins.
+_AT_SIGN = re.compile(r"[(\[{] ?at", re.I)
+
+
 def _stretches(text: str) -> list[tuple[int, int]]:
     """Where anything may be found; between these no segment is possible."""
     found = [m.span() for m in _NUMBERS.finditer(text)]
-    low = text.lower() if "at" in text else ""
-    if any(sign in low for sign in ("(at", "[at", "{at", "( at", "[ at", "{ at")):
+    if _AT_SIGN.search(text):
         found += [m.span() for m in _SPELT.finditer(text)]
     return found
 

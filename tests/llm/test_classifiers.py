@@ -63,6 +63,7 @@ def test_field_adds_other_spellings(spark):
         "call (415) 555-0132 now": "(415) 555-0132",
         "tel 020 7946 0958.": "020 7946 0958",
         "bob (at) site.org wrote": "bob (at) site.org",
+        "MAIL JOHN (AT) SITE.ORG NOW": "JOHN (AT) SITE.ORG",
         "card 4111.1111.1111.1111 ok": "4111.1111.1111.1111",
     }.items():
         assert not strict_spans(text)
