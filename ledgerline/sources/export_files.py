@@ -24,11 +24,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType
 
 from ledgerline.functions.text import normalize_header_name
+from ledgerline.operators.joins import salted_join
 from ledgerline.sources.tables import (
     RECORD_COLUMNS,
     Files,
@@ -99,18 +100,13 @@ def file_headers(export_lines: DataFrame) -> DataFrame:
 
 
 def _parsed_lines(export_lines: DataFrame) -> DataFrame:
-    """Every line with its file's header check, decoded text and fields."""
+    """Every line with its decoded text and what its file's header says; lines of a large file stay on many tasks."""
     text = decoded_text(F.col("line"))
-    header_fields = F.when(F.col("line_no") == 1, split_fields(text))
-    header_ok = F.coalesce(F.transform(header_fields, normalize_header_name) == _expected_names(), F.lit(False))
-    by_file = Window.partitionBy("file_name")
-    return export_lines.select(
-        "file_name",
-        "line_no",
-        text.alias("text"),
-        F.max(F.when(F.col("line_no") == 1, header_ok)).over(by_file).alias("_file_ok"),
-        F.max(F.col("line_no") == 1).over(by_file).alias("_has_header"),
-    )
+    right = F.coalesce(F.transform(split_fields(text), normalize_header_name) == _expected_names(), F.lit(False))
+    headers = export_lines.where(F.col("line_no") == 1).groupBy("file_name").agg(F.max(right).alias("_file_ok"))
+    lines = export_lines.select("file_name", "line_no", text.alias("text"))
+    sizes = export_lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
+    return salted_join(lines, headers, "file_name", sizes, "left").withColumn("_has_header", F.col("_file_ok").isNotNull())
 
 
 def _record_checks(lines: DataFrame) -> DataFrame:
