@@ -17,7 +17,7 @@ A passage is a run of ``length`` words.  Three steps:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,55 +34,80 @@ REACH = 32
 GRAM = 3
 #: Words worked through together; longer texts take several turns.
 PIECE = 200_000
+#: Words of shorter texts that are worked through side by side.
+TOGETHER = 20_000
 #: Segments of all the documents of one block, about.
 BLOCK_SEGMENTS = 30_000
 #: Stands for the id of rows without one: they come after all others.
 _NO_ID = 2**63 - 1
 
 
-def segments(words: list[bytes], length: int) -> np.ndarray:
-    """Rows (anchor, kind, first passage, last passage) of a text's segments; ``kind`` stands for all their words."""
-    n = len(words) - length + 1
-    if n < 1:
-        return np.zeros((0, 4), np.int64)
-    rolling = RollingHash(hash_words(words))
-    places = np.arange(n + REACH - 1)
-    least = rolling.of(places, places + GRAM) >> np.uint64(20) << np.uint64(20) | places.astype(np.uint64)
-    step = 1
-    while step < REACH:
-        least = np.minimum(least[:-step], least[step:])
-        step *= 2
-    anchor = (least & np.uint64((1 << 20) - 1)).astype(np.int64)
-    first = np.r_[0, np.flatnonzero(np.diff(anchor)) + 1]
-    last = np.r_[first[1:] - 1, n - 1]
-    anchor = anchor[first]
-    core = rolling.of(anchor, anchor + length - REACH + 1)
-    kind = rolling.of(first, last + length)
-    return np.stack([core.view(np.int64), kind.view(np.int64), first, last], axis=1)
-
-
-def _pieces(text: str, length: int, piece: int) -> Iterator[list[bytes]]:
-    """The words of a text in turns that overlap by all but one word of a passage."""
-    words = text.encode().split()
-    for at in range(0, max(1, len(words) - length + 1), piece):
-        yield words[at : at + piece + length - 1]
+class Windows:
+    """All passages of some texts: ``text``, and ``start`` within it, of each, with hashes of any words in them.
+
+    Texts are worked through side by side, as most are too short to be worth it alone.
+    """
+
+    def __init__(self, texts: list[list[bytes]], length: int):
+        sizes = np.array([len(words) for words in texts], np.int64)
+        ends = np.cumsum(sizes)
+        self.length, self.first_words = length, ends - sizes
+        self.rolling = RollingHash(hash_words([w for words in texts for w in words]))
+        self.n = int(ends[-1]) if len(ends) else 0
+        counts = np.maximum(sizes - length + 1, 0)
+        self.text = np.repeat(np.arange(len(texts)), counts)
+        self.start = np.arange(len(self.text)) - np.repeat(np.cumsum(counts) - counts, counts)
+        #: Where each stands among the words of all texts.
+        self.at = self.start + self.first_words[self.text]
+
+    def hashes(self) -> np.ndarray:
+        return self.rolling.of(self.at, self.at + self.length).view(np.int64)
+
+    def segments(self) -> np.ndarray:
+        """Rows (text, anchor, kind, first start, last start); ``kind`` stands for all words of the segment."""
+        if not len(self.at):
+            return np.zeros((0, 5), np.int64)
+        places = np.arange(self.n - GRAM + 1)
+        least = self.rolling.of(places, places + GRAM) >> np.uint64(20) << np.uint64(20) | places.astype(np.uint64)
+        step = 1
+        while step < REACH:
+            least = np.minimum(least[:-step], least[step:])
+            step *= 2
+        anchor = (least[self.at] & np.uint64((1 << 20) - 1)).astype(np.int64)
+        first = np.r_[0, np.flatnonzero(np.diff(anchor)) + 1]
+        last = np.r_[first[1:] - 1, len(anchor) - 1]
+        anchor = anchor[first]
+        core = self.rolling.of(anchor, anchor + self.length - REACH + 1)
+        kind = self.rolling.of(self.at[first], self.at[last] + self.length)
+        return np.stack(
+            [self.text[first], core.view(np.int64), kind.view(np.int64), self.start[first], self.start[last]], axis=1
+        )
+
+
+def _side_by_side(texts: Iterable[str], length: int, piece: int) -> Iterator[tuple[list[int], list[list[bytes]]]]:
+    """Numbers and words of texts, several at a time; long texts in pieces that overlap by all but one word of a passage."""
+    owners, parts, size = [], [], 0
+    for number, text in enumerate(texts):
+        words = text.encode().split()
+        for at in range(0, max(1, len(words) - length + 1), piece):
+            owners.append(number)
+            parts.append(words[at : at + piece + length - 1])
+            size += len(parts[-1])
+            if size >= TOGETHER:
+                yield owners, parts
+                owners, parts, size = [], [], 0
+    if parts:
+        yield owners, parts
 
 
 def _parse(length: int, piece: int):
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["anchor", "kind", "doc", "row"]
         for batch in batches:
-            found, size = [], 0
-            for doc, row, text in zip(batch["doc"], batch["row"], batch["text"], strict=True):
-                for words in _pieces(text, length, piece):
-                    part = segments(words, length)[:, :2]
-                    found.append(np.c_[part, np.full(len(part), doc), np.full(len(part), row)])
-                    size += len(part)
-                if size > 100_000:
-                    yield pd.DataFrame(np.concatenate(found), columns=names)
-                    found, size = [], 0
-            if found:
-                yield pd.DataFrame(np.concatenate(found), columns=names)
+            doc, row = batch["doc"].to_numpy(), batch["row"].to_numpy()
+            for owners, parts in _side_by_side(batch["text"], length, piece):
+                text, anchor, kind, _, _ = Windows(parts, length).segments().T
+                owner = np.array(owners)[text]
+                yield pd.DataFrame({"anchor": anchor, "kind": kind, "doc": doc[owner], "row": row[owner]})
 
     return parse
 
@@ -92,15 +117,15 @@ def _texts(length: int, piece: int):
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 200):
+            wanted = [
+                {(k["anchor"], k["kind"]): (k["least"], k["greatest"], k["alone"]) for k in kinds} for kinds in batch["kinds"]
+            ]
+            for owners, parts in _side_by_side(batch["text"], length, piece):
                 rows = []
-                for text, kinds in zip(batch["text"][at : at + 200], batch["kinds"][at : at + 200], strict=True):
-                    wanted = {(k["anchor"], k["kind"]): (k["least"], k["greatest"], k["alone"]) for k in kinds}
-                    for words in _pieces(text, length, piece):
-                        for anchor, kind, first, last in segments(words, length).tolist():
-                            about = wanted.pop((anchor, kind), None)
-                            if about:
-                                rows.append((anchor, kind, *about, b" ".join(words[first : last + length]).decode()))
+                for text, anchor, kind, first, last in Windows(parts, length).segments().tolist():
+                    about = wanted[owners[text]].pop((anchor, kind), None)
+                    if about:
+                        rows.append((anchor, kind, *about, b" ".join(parts[text][first : last + length]).decode()))
                 yield pd.DataFrame(rows, columns=["anchor", "kind", "least", "greatest", "alone", "words"])
 
     return cut
@@ -111,19 +136,11 @@ def _passages(length: int):
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.iloc[at : at + 2000]
-                hashes = []
-                for text in part["words"]:
-                    words = text.encode().split()
-                    start = np.arange(len(words) - length + 1)
-                    hashes.append(RollingHash(hash_words(words)).of(start, start + length).view(np.int64))
-                sizes = [len(h) for h in hashes]
-                out = part[["anchor", "kind", "least", "greatest"]]
-                out = out.loc[out.index.repeat(sizes)].reset_index(drop=True)
-                out["passage"] = np.concatenate(hashes)
-                out["start"] = np.concatenate([np.arange(n) for n in sizes]).astype(np.int32)
-                yield out
+            for at in range(0, len(batch), 1000):
+                part = batch.iloc[at : at + 1000]
+                windows = Windows([text.encode().split() for text in part["words"]], length)
+                out = part[["anchor", "kind", "least", "greatest"]].iloc[windows.text].reset_index(drop=True)
+                yield out.assign(passage=windows.hashes(), start=windows.start.astype(np.int32))
 
     return split
 

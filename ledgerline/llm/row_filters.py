@@ -10,6 +10,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+#: Rows that are turned over at a time, as whole texts take much memory.
+ROWS = 500
 Scan = Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
 
 
@@ -26,9 +28,10 @@ def rows_where(docs: DataFrame, id_col: str, text_col: str, scan: Scan, keep: Ca
 
         def texts() -> Iterator[pd.DataFrame]:
             for batch in batches:
-                if batch.num_rows:
-                    waiting.append(batch)
-                    yield pd.DataFrame({n: batch.column(i).to_pandas() for n, i in zip(("doc_id", "text"), places, strict=True)})
+                for at in range(0, batch.num_rows, ROWS):
+                    part = batch.slice(at, ROWS)
+                    waiting.append(part)
+                    yield pd.DataFrame({n: part.column(i).to_pandas() for n, i in zip(("doc_id", "text"), places, strict=True)})
 
         kept = np.zeros(0, bool)
         for found in scan(texts()):

@@ -77,8 +77,8 @@ class Landmarks:
         """Kernel of each word with each landmark."""
         out = np.zeros((len(words), self.table.shape[1]), np.float32)
         held = self.table.any(axis=1)
-        for at in range(0, len(words), 4000):
-            part = words[at : at + 4000]
+        for at in range(0, len(words), 1000):
+            part = words[at : at + 1000]
             owner, triple, weight = _triples(part)
             shared = np.flatnonzero(held[triple])
             key = owner[shared] << 15 | triple[shared]

@@ -9,6 +9,16 @@ from typing import TypeVar
 import ahocorasick
 
 T = TypeVar("T")
+#: Second characters; there is a first one for as many words each.
+ALPHABET = 256
+
+
+class _Codes(dict):
+    """Writes each new word as two characters, the next ones of two alphabets."""
+
+    def __missing__(self, word: bytes) -> str:
+        code = self[word] = chr(0x10000 + len(self) // ALPHABET) + chr(0x20000 + len(self) % ALPHABET)
+        return code
 
 
 class WordAutomaton:
@@ -16,23 +26,17 @@ class WordAutomaton:
 
     It goes through the branches of a state one by one, and as many phrases begin
     with different words, single words would give the first state very many.  So
-    each word is written as two characters from alphabets of their own, whose size
-    is the square root of the number of words.
+    each word is written as two characters from alphabets of their own.
     """
 
     def __init__(self, phrases: Iterable[tuple[list[bytes], T]], both: Callable[[T, T], T]):
         """Phrases with what is known of each; ``both`` puts together what is known of equal ones."""
-        numbers: dict[bytes, int] = {}
-        split = [([numbers.setdefault(w, len(numbers)) for w in words], known) for words, known in phrases]
-        base = int(len(numbers) ** 0.5) + 1
-        code = [chr(0x10000 + n // base) + chr(0x20000 + n % base) for n in range(len(numbers))]
-        self.codes = dict(zip(numbers, code, strict=True))
-        self.found = ahocorasick.Automaton()
-        for phrase, known in split:
-            key = "".join([code[n] for n in phrase])
+        self.codes, self.found = _Codes(), ahocorasick.Automaton()
+        for words, known in phrases:
+            key = "".join(map(self.codes.__getitem__, words))
             before = self.found.get(key, None)
-            self.found.add_word(key, (len(phrase), both(before[1], known) if before else known))
-        if split:
+            self.found.add_word(key, (len(words), both(before[1], known) if before else known))
+        if len(self.found):
             self.found.make_automaton()
 
     def search(self, words: list[bytes]) -> Iterator[tuple[int, int, T]]:
