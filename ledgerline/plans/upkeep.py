@@ -18,7 +18,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans.corrections import latest_versions
@@ -85,7 +85,7 @@ def _moved(base: DataFrame, moves: DataFrame, name: str) -> DataFrame:
     return rest.select(*keys, "given", "was").unionByName(_given(hit.unionByName(change), keys))
 
 
-def _records_given() -> F.Column:
+def _records_given() -> Column:
     return F.aggregate("given", F.lit(0).cast("long"), lambda total, x: total + x["_n"])
 
 
