@@ -137,7 +137,6 @@ def without_benchmark_text(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = 10,
-    id_col: str = "doc_id",
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_col: str = "text",
@@ -147,7 +146,7 @@ def without_benchmark_text(
     Every row is decided by its own text, whether its id is missing, repeated or neither.
     """
     scan = _scanner(benchmark, window, item_id_col, item_text_col)
-    return rows_where(docs, id_col, text_col, scan, lambda found: ~found["contaminated"])
+    return rows_where(docs, text_col, scan, lambda found: ~found["contaminated"])
 
 
 def find_benchmark_text(

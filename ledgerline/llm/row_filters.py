@@ -2,43 +2,33 @@
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import pandas_udf
 
-#: Rows that are turned over at a time, as whole texts take much memory.
-ROWS = 500
 Scan = Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
+#: Texts that are handed on at a time.
+ROWS = 500
 
 
-def rows_where(docs: DataFrame, id_col: str, text_col: str, scan: Scan, keep: Callable[[pd.DataFrame], pd.Series]) -> DataFrame:
+def rows_where(docs: DataFrame, text_col: str, scan: Scan, keep: Callable[[pd.DataFrame], pd.Series]) -> DataFrame:
     """The rows of ``docs`` of which ``keep`` is true for what ``scan`` finds.
 
-    ``scan`` gets ``doc_id`` and ``text`` and gives one row for each, in order.  Each
-    row is decided by itself, so ids may be null or repeated, and no join is needed.
+    ``scan`` gets ``doc_id``, which is always 0, and ``text``, and gives one row for
+    each, in order.  Only texts go to Python, and only the decisions come back.  Each row
+    is decided by itself, so ids may be null or repeated, and no join is needed.
     """
-    places = [docs.columns.index(c) for c in (id_col, text_col)]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: deque[pa.RecordBatch] = deque()
-
-        def texts() -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for at in range(0, batch.num_rows, ROWS):
-                    part = batch.slice(at, ROWS)
-                    waiting.append(part)
-                    yield pd.DataFrame({n: part.column(i).to_pandas() for n, i in zip(("doc_id", "text"), places, strict=True)})
-
-        kept = np.zeros(0, bool)
-        for found in scan(texts()):
-            kept = np.r_[kept, keep(found).to_numpy(bool)]
-            while waiting and len(kept) >= waiting[0].num_rows:
-                batch = waiting.popleft()
-                yield batch.filter(pa.array(kept[: batch.num_rows]))
-                kept = kept[batch.num_rows :]
-
-    return docs.mapInArrow(run, docs.schema)
+
+    def parts(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in texts:
+            for at in range(0, len(batch), ROWS):
+                yield pd.DataFrame({"doc_id": 0, "text": batch.iloc[at : at + ROWS]})
+
+    @pandas_udf("boolean")
+    def wanted(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for found in scan(parts(texts)):
+            yield keep(found)
+
+    return docs.where(wanted(docs[text_col]))

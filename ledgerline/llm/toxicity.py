@@ -292,7 +292,7 @@ def without_toxic(
     Every row is decided by its own text, whether its id is missing, repeated or neither.
     """
     score = _scorer(docs, labels, per_class, id_col, text_col)
-    return rows_where(docs, id_col, text_col, score, lambda found: found["predicted"] == 0)
+    return rows_where(docs, text_col, score, lambda found: found["predicted"] == 0)
 
 
 def score_toxicity(
