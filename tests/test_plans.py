@@ -41,3 +41,9 @@ def test_running_total_never_windows_a_whole_customer(spark):
     for spec in plan.split("row_number()")[1:]:
         head = spec.split("specifiedwindowframe")[0]
         assert "order_id" in head and "order_date" in head
+
+
+def test_repeated_lines_are_formed_last(spark):
+    df = customers.purchase_sequence_fanout(spark, data_dir("sf0.001"))
+    after_joins = df._jdf.queryExecution().executedPlan().toString().split("Join ")[0]
+    assert "explode(" in after_joins and "Exchange" not in after_joins and "Window" not in after_joins
