@@ -3,7 +3,8 @@
 import pytest
 
 from oracle import data_dir
-from ledgerline.plans import customers, profile, sales
+from ledgerline.plans import customers, profile, repair, sales
+from ledgerline.sources.tables import read_raw
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
@@ -47,3 +48,9 @@ def test_repeated_lines_are_formed_last(spark):
     df = customers.purchase_sequence_fanout(spark, data_dir("sf0.001"))
     after_joins = df._jdf.queryExecution().executedPlan().toString().split("Join ")[0]
     assert "explode(" in after_joins and "Exchange" not in after_joins and "Window" not in after_joins
+
+
+def test_repaired_rows_are_moved_once(spark):
+    df = repair.repair_rows(read_raw(spark, data_dir("sf0.001")))
+    # Above the union of whole rows with what is to change in them.
+    assert df._jdf.queryExecution().executedPlan().toString().split("Union")[0].count("Exchange") == 1
