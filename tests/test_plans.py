@@ -54,3 +54,9 @@ def test_repaired_rows_are_moved_once(spark):
     df = repair.repair_rows(read_raw(spark, data_dir("sf0.001")))
     # Above the union of whole rows with what is to change in them.
     assert df._jdf.queryExecution().executedPlan().toString().split("Union")[0].count("Exchange") == 1
+
+
+def test_subtotals_move_each_order_once(spark):
+    plan = sales.sales_subtotals(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "order_id" in line]
+    assert moved and not any("by_region" in line for line in moved)
