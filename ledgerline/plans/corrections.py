@@ -23,7 +23,8 @@ def latest_versions(*tables: DataFrame) -> DataFrame:
     for t in tables[1:]:
         rows = rows.unionByName(t.select(*RAW_COLUMNS))
     payload = [c for c in RAW_COLUMNS if c not in ("row_id", "loaded_at")]
-    latest = rows.groupBy("row_id").agg(F.max(F.struct("loaded_at", *payload)).alias("_v"))
+    # Few records come twice, so sorting rows before they are moved would take memory for nothing.
+    latest = rows.repartition("row_id").groupBy("row_id").agg(F.max(F.struct("loaded_at", *payload)).alias("_v"))
     return latest.select("row_id", *[F.col(f"_v.{c}").alias(c) for c in RAW_COLUMNS if c != "row_id"]).select(
         *RAW_COLUMNS
     )

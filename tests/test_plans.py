@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import data_dir
-from ledgerline.plans import customers, profile, repair, sales
+from ledgerline.plans import corrections, customers, profile, repair, sales
 from ledgerline.sources.tables import read_raw
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF")
@@ -56,6 +56,14 @@ def test_repaired_rows_are_moved_once(spark):
     assert df._jdf.queryExecution().executedPlan().toString().split("Union")[0].count("Exchange") == 1
 
 
+@pytest.mark.parametrize("report", [corrections.merge_late_rows, corrections.late_rows_change_log])
+def test_versions_of_records_are_compared_after_they_are_moved(spark, report):
+    plan = report(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    # No sorting or aggregation of whole rows between a file and the first exchange.
+    below = [part.split("FileScan")[0] for part in plan.split("Exchange hashpartitioning(row_id")[1:]]
+    assert below and not any("Aggregate" in part or "Sort" in part for part in below)
+
+
 def test_subtotals_move_each_order_once(spark):
     plan = sales.sales_subtotals(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "order_id" in line]
