@@ -79,7 +79,9 @@ def restated_months(m: SalesModel) -> DataFrame:
     """
     before = line_fields(m.raw).withColumn("_set", F.lit(1))
     after = line_fields(merge_late_rows(m)).withColumn("_set", F.lit(2))
-    lines = before.unionByName(after).groupBy(*LINE_KEY).agg(F.bit_or("_set").alias("_sets"))
+    # Moved by order first: few lines of a file are alike, so there is little to add up before.
+    both = before.unionByName(after).repartition("customer_id", "order_id")
+    lines = both.groupBy(*LINE_KEY).agg(F.bit_or("_set").alias("_sets"))
     was, stays = F.col("_sets") != 2, F.col("_sets") != 1
 
     def total(c, where):
