@@ -8,26 +8,28 @@ pieces in any order, gives the same table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import parse_date, utc_date
 from ledgerline.functions.money import TOTAL
 from ledgerline.plans.model import LINE_KEY, SalesModel, build_order_lines, line_fields, query
-from ledgerline.sources.tables import RAW_COLUMNS, RECORD_COLUMNS
+from ledgerline.sources.tables import RAW_COLUMNS, RECORD_COLUMNS, tasks_for
 
 
-def latest_versions(*tables: DataFrame) -> DataFrame:
-    """One row per row_id: the row with the greatest loaded_at across ``tables``."""
-    rows = tables[0].select(*RAW_COLUMNS)
-    for t in tables[1:]:
-        rows = rows.unionByName(t.select(*RAW_COLUMNS))
-    payload = [c for c in RAW_COLUMNS if c not in ("row_id", "loaded_at")]
+def latest_versions(*tables: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """One row per row_id: the row with the greatest loaded_at across ``tables``.
+
+    Only ``columns`` are moved and returned.
+    """
+    rows = reduce(DataFrame.unionByName, [t.select(*RAW_COLUMNS) for t in tables])
+    payload = [c for c in RAW_COLUMNS if c in columns and c not in ("row_id", "loaded_at")]
     # Few records come twice, so sorting rows before they are moved would take memory for nothing.
-    latest = rows.repartition("row_id").groupBy("row_id").agg(F.max(F.struct("loaded_at", *payload)).alias("_v"))
-    return latest.select("row_id", *[F.col(f"_v.{c}").alias(c) for c in RAW_COLUMNS if c != "row_id"]).select(
-        *RAW_COLUMNS
-    )
+    latest = rows.repartition(tasks_for(rows), "row_id").groupBy("row_id").agg(F.max(F.struct("loaded_at", *payload)).alias("_v"))
+    return latest.select(*[c if c == "row_id" else F.col(f"_v.{c}").alias(c) for c in columns])
 
 
 def _require_late(m: SalesModel) -> DataFrame:
@@ -116,7 +118,8 @@ def customer_segment_history(m: SalesModel) -> DataFrame:
     On a day with several segments, that of the greatest row id counts.  The last
     period of a customer has no end.
     """
-    dated = merge_late_rows(m).select("customer_id", "segment", "row_id", parse_date("order_date").alias("valid_from"))
+    current = latest_versions(m.raw, _require_late(m), columns=["row_id", "customer_id", "segment", "order_date"])
+    dated = current.select("customer_id", "segment", "row_id", parse_date("order_date").alias("valid_from"))
     days = (
         dated.dropna(subset=["customer_id", "segment", "valid_from"])
         .groupBy("customer_id", "valid_from")

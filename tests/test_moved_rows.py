@@ -43,3 +43,8 @@ def test_larger_files_fill_more_tasks(spark, folder, monkeypatch, build):
     few = build(raw).rdd.getNumPartitions()
     monkeypatch.setattr(tables, "TASK_BYTES", 200)
     assert few == spark.sparkContext.defaultParallelism < 20 < build(raw).rdd.getNumPartitions()
+
+
+def test_only_wanted_columns_of_records_are_moved(spark, folder):
+    segments = latest_versions(read_raw(spark, folder), columns=["row_id", "segment"])
+    assert segments.columns == ["row_id", "segment"] and "product_name" not in plan(segments)
