@@ -48,3 +48,7 @@ def test_larger_files_fill_more_tasks(spark, folder, monkeypatch, build):
 def test_only_wanted_columns_of_records_are_moved(spark, folder):
     segments = latest_versions(read_raw(spark, folder), columns=["row_id", "segment"])
     assert segments.columns == ["row_id", "segment"] and "product_name" not in plan(segments)
+
+
+def test_trailing_sales_read_the_lines_once(spark, folder):
+    assert plan(customer_trailing_sales(SalesModel(read_raw(spark, folder)))).count("FileScan") == 1
