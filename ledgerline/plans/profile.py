@@ -39,32 +39,35 @@ def row_counts(m: SalesModel) -> DataFrame:
     )
 
 
-def _rows_and_distinct(df: DataFrame, col: str):
-    """Rows of a table and distinct values of one column, both from one reading."""
-    return df.agg(F.struct(F.count(F.lit(1)).alias("rows"), F.countDistinct(col).alias("distinct"))).scalar()
+def _rows_and_distinct(df: DataFrame, *cols: str):
+    """Rows of a table and distinct values of some columns, all from one reading."""
+    return df.agg(F.struct(F.count(F.lit(1)).alias("rows"), *[F.countDistinct(c).alias(c) for c in cols])).scalar()
 
 
 @query
 def dataset_profile(m: SalesModel) -> DataFrame:
-    """Row counts, distinct ids, categories, regions and date range in one row."""
-    customers, products = _rows_and_distinct(m.customers, "region"), _rows_and_distinct(m.products, "category")
+    """Row counts, distinct ids, categories, regions and date range in one row.
+
+    Lines have the customer and product ids of the model's other two tables, which
+    are shorter, so ids are counted there.
+    """
+    customers = _rows_and_distinct(m.customers, "customer_id", "region")
+    products = _rows_and_distinct(m.products, "product_id", "category")
     return m.lines.agg(
         F.count(F.lit(1)).alias("line_rows"),
         F.countDistinct("order_id").alias("orders"),
-        F.countDistinct("customer_id").alias("customer_ids"),
-        F.countDistinct("product_id").alias("product_ids"),
         F.min("order_date").alias("first_date"),
         F.max("order_date").alias("last_date"),
     ).select(
         m.raw.agg(F.count(F.lit(1))).scalar().alias("raw_rows"),
         "line_rows",
         "orders",
-        "customer_ids",
+        customers.getField("customer_id").alias("customer_ids"),
         customers.getField("rows").alias("customer_rows"),
-        "product_ids",
+        products.getField("product_id").alias("product_ids"),
         products.getField("rows").alias("product_rows"),
-        products.getField("distinct").alias("categories"),
-        customers.getField("distinct").alias("regions"),
+        products.getField("category").alias("categories"),
+        customers.getField("region").alias("regions"),
         "first_date",
         "last_date",
     )
