@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import parse_date
 from ledgerline.functions.text import filled
 from ledgerline.plans.corrections import latest_versions
-from ledgerline.sources.tables import pin, read_raw
+from ledgerline.sources.tables import new_work_folder, pin, read_raw
 
 #: What is told about a customer, in the order in which it is left out.
 DETAILS = ["postal_code", "city", "state", "region", "segment"]
+#: The columns of a record that shared lines are made from.
+SHARED_FROM = [
+    "row_id", "customer_id", "order_id", *DETAILS, "order_date", "product_id", "sales", "quantity", "discount",
+]
 #: Customers that share what is told about each of them.
 CROWD = 5
 
@@ -54,8 +58,13 @@ def shared_lines(records: DataFrame, secret: bytes, crowd: int = CROWD) -> DataF
     Of segment and address so much is told as fits at least ``crowd`` customers; where
     even the segment alone fits fewer, the record is left out.
     """
-    rows = latest_versions(records).withColumn("customer_id", filled("customer_id"))
-    told = _told(rows, crowd)
+    # Whole records are compared once; both readings below are of what is left.
+    work = new_work_folder(records.sparkSession, "shared-lines")
+    latest_versions(records, columns=SHARED_FROM).write.parquet(work)
+    rows = records.sparkSession.read.parquet(work).withColumn("customer_id", filled("customer_id"))
+    # There are few places for many records; read from files, Spark knows so and moves no record.
+    _told(rows, crowd).write.parquet(f"{work}-told")
+    told = records.sparkSession.read.parquet(f"{work}-told")
     same = reduce(and_, [F.col(f"r_{c}").eqNullSafe(F.col(f"_{c}")) for c in DETAILS])
     return (
         rows.withColumnsRenamed({c: f"r_{c}" for c in DETAILS})

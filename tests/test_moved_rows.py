@@ -52,3 +52,9 @@ def test_only_wanted_columns_of_records_are_moved(spark, folder):
 
 def test_trailing_sales_read_the_lines_once(spark, folder):
     assert plan(customer_trailing_sales(SalesModel(read_raw(spark, folder)))).count("FileScan") == 1
+
+
+def test_shared_lines_compare_records_once(spark, folder):
+    raw = read_raw(spark, folder)
+    shared = shared_lines(raw, b"made up for this test", crowd=1)
+    assert shared.count() == ROWS and not set(shared.inputFiles()) & set(raw.inputFiles())
