@@ -18,7 +18,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.plans.corrections import latest_versions
@@ -32,6 +32,7 @@ from ledgerline.sources.tables import (
     read_raw,
     read_table,
     table_exists,
+    tasks_for,
     write_table,
 )
 
@@ -91,14 +92,22 @@ def _records_given() -> Column:
 
 def start_model(raw: DataFrame, namespace: str) -> None:
     """Begin a kept model with the rows that any version of the raw records gives."""
-    current = latest_versions(raw)
+    spark, tasks = raw.sparkSession, tasks_for(raw)
+    # Whole records are moved once, to find the latest version of each, and then read for every table.
+    latest_first = Window.partitionBy("row_id").orderBy(F.desc("loaded_at"), *[F.desc(c) for c in RAW_COLUMNS])
+    versions = raw.select(*RAW_COLUMNS).repartition(tasks, "row_id")
+    work = new_work_folder(spark, "versions")
+    versions.withColumn("current", (F.row_number().over(latest_first) == 1).cast("int")).write.parquet(work)
+    versions = spark.read.parquet(work)
 
     def rows(name: str) -> DataFrame:
         # Rows of older versions count nothing: they stay until the first batch is taken in.
-        counted = _giving(current, name, "1", True).unionByName(_giving(raw, name, "0", True))
+        counted = _giving(versions, name, "current", True)
+        # Few lines are alike, so there is little to add up before they are moved.
+        counted = counted.repartition(tasks, "order_id") if name == "order_lines" else counted
         return _given(counted, KEYS[name]).drop("was")
 
-    _write_generation({name: rows(name) for name in KEYS}, current, namespace)
+    _write_generation({name: rows(name) for name in KEYS}, versions.where("current = 1").select(*RAW_COLUMNS), namespace)
 
 
 def _rows(spark: SparkSession, namespace: str, name: str) -> DataFrame:

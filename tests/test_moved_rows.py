@@ -58,3 +58,15 @@ def test_shared_lines_compare_records_once(spark, folder):
     raw = read_raw(spark, folder)
     shared = shared_lines(raw, b"made up for this test", crowd=1)
     assert shared.count() == ROWS and not set(shared.inputFiles()) & set(raw.inputFiles())
+
+
+def test_a_kept_model_starts_with_one_reading(spark, folder, workdir):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(region):
+        read.add(1)
+        return region
+
+    start_model(read_raw(spark, folder).withColumn("region", counted("region")), f"{workdir}/model")
+    assert read.value == ROWS
