@@ -70,3 +70,17 @@ def test_a_kept_model_starts_with_one_reading(spark, folder, workdir):
 
     start_model(read_raw(spark, folder).withColumn("region", counted("region")), f"{workdir}/model")
     assert read.value == ROWS
+
+
+def test_reports_find_the_lines_of_an_order_together(spark, folder, monkeypatch):
+    plans = []
+
+    def lines_per_order(m):
+        orders = m.lines.groupBy("sale_region", "order_id").count()
+        plans.append(plan(orders))
+        return orders
+
+    monkeypatch.setattr(jobs, "REPORTS", {"lines_per_order": lines_per_order})
+    written = {r.report: r.rows for r in jobs.full_sales_report(spark, folder).collect()}
+    assert written["lines_per_order"] == ROWS // 2
+    assert "ENSURE_REQUIREMENTS" not in plans[0]
