@@ -84,3 +84,10 @@ def test_reports_find_the_lines_of_an_order_together(spark, folder, monkeypatch)
     written = {r.report: r.rows for r in jobs.full_sales_report(spark, folder).collect()}
     assert written["lines_per_order"] == ROWS // 2
     assert "ENSURE_REQUIREMENTS" not in plans[0]
+
+
+def test_landed_records_are_joined_by_their_id_alone(spark, folder, workdir):
+    streams = LoadStreams(spark, f"{folder}/order_rows.parquet", f"{workdir}/state")
+    found = streams._landed_records(read_raw(spark, folder).select("row_id", "loaded_at"))
+    assert found.count() == ROWS
+    assert re.search(r"Join \[row_id#\d+L\], \[row_id#\d+L\]", plan(found))
