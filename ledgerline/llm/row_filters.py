@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 Scan = Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
-#: Texts that are handed on at a time.
-ROWS = 500
+#: Texts that are handed on at a time; only these become Python strings, however many Spark sends at once.
+ROWS = 200
 
 
 def rows_where(docs: DataFrame, text_col: str, scan: Scan, keep: Callable[[pd.DataFrame], pd.Series]) -> DataFrame:
@@ -21,14 +22,14 @@ def rows_where(docs: DataFrame, text_col: str, scan: Scan, keep: Callable[[pd.Da
     is decided by itself, so ids may be null or repeated, and no join is needed.
     """
 
-    def parts(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def parts(texts: Iterator[pa.Array]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             for at in range(0, len(batch), ROWS):
-                yield pd.DataFrame({"doc_id": 0, "text": batch.iloc[at : at + ROWS]})
+                yield pd.DataFrame({"doc_id": 0, "text": batch.slice(at, ROWS).to_pandas()})
 
-    @pandas_udf("boolean")
-    def wanted(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @arrow_udf("boolean")
+    def wanted(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for found in scan(parts(texts)):
-            yield keep(found)
+            yield pa.array(keep(found), pa.bool_())
 
     return docs.where(wanted(docs[text_col]))

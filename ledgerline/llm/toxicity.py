@@ -35,7 +35,8 @@ LANDMARKS = 48
 STEMS = (5, 6, 7)
 #: Longer sentences are scored in parts of so many words.
 SENTENCE = 30
-CACHE_ENTRIES = 400_000
+#: Words whose number is remembered; most of the others never come again.
+CACHE_ENTRIES = 100_000
 
 _PATTERNS = [(j, k, GAP ** (k - 2)) for k in range(2, REACH + 1) for j in range(1, k)]
 #: Numbers below 32 for characters: 0 ends a word, -1 goes, digits and signs count as the letters they stand for.

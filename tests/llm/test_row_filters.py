@@ -1,4 +1,10 @@
+import tracemalloc
+
+import pandas as pd
+from pyspark.sql import functions as F
+
 from ledgerline.llm.decontamination import without_benchmark_text
+from ledgerline.llm.row_filters import rows_where
 from ledgerline.llm.toxicity import without_toxic
 
 SCHEMA = "text string, doc_id long, contaminated string, size int"
@@ -23,3 +29,16 @@ def test_rows_without_or_with_equal_ids_are_decided_by_their_own_text(spark):
     clean = without_benchmark_text(odd, benchmark)
     assert sorted(r.contaminated for r in clean.collect()) == ["b", "c", "d", "e"]
     assert without_benchmark_text(odd.limit(0), benchmark).count() == 0
+
+
+def test_only_a_part_of_the_texts_are_python_strings_at_a_time(spark):
+    def scan(parts):
+        tracemalloc.start()
+        for part in parts:
+            light = tracemalloc.get_traced_memory()[1] < 10_000_000
+            yield pd.DataFrame({"light": [light] * len(part)})
+        tracemalloc.stop()
+
+    # Six million characters in one partition: they arrive as a whole, but aren't held a second time.
+    docs = spark.range(0, 3000, 1, 1).select(F.concat("id", F.repeat(F.lit("word "), 400)).alias("text"))
+    assert rows_where(docs, "text", scan, lambda found: found["light"]).count() == 3000
