@@ -14,6 +14,7 @@ from ledgerline.plans.sharing import shared_lines
 from ledgerline.plans.upkeep import start_model
 from ledgerline.sources import tables
 from ledgerline.sources.tables import RAW_SCHEMA, read_raw
+from ledgerline.streaming import loads
 from ledgerline.streaming.loads import LoadStreams
 
 ROWS = 600
@@ -91,3 +92,21 @@ def test_landed_records_are_joined_by_their_id_alone(spark, folder, workdir):
     found = streams._landed_records(read_raw(spark, folder).select("row_id", "loaded_at"))
     assert found.count() == ROWS
     assert re.search(r"Join \[row_id#\d+L\], \[row_id#\d+L\]", plan(found))
+
+
+@pytest.mark.parametrize("few,kept_in_place", [(1_000_000, True), (0, False)])
+def test_only_repeated_landed_records_are_moved(spark, folder, workdir, monkeypatch, few, kept_in_place):
+    """Made-up repeats: records 0 to 9 landed twice at once, 10 to 19 again a day later, 20 to 29 are not wanted."""
+    monkeypatch.setattr(loads, "FEW_RECORDS", few)
+    raw = read_raw(spark, folder)
+    later = raw.where("row_id between 10 and 19").withColumn("loaded_at", F.col("loaded_at") + F.expr("interval 1 day"))
+    raw.unionByName(raw.where("row_id < 10")).unionByName(later).write.parquet(f"{workdir}/landed")
+    wanted = raw.where("row_id not between 20 and 29").select("row_id", "loaded_at")
+    # One more record, landed on the later day alone, stretches the time looked at.
+    extra = raw.where("row_id = 30").select(F.lit(ROWS).cast("long").alias("row_id"), F.expr("loaded_at + interval 1 day"))
+    late = raw.where("row_id = 30").withColumns({"row_id": F.lit(ROWS).cast("long"), "loaded_at": F.expr("loaded_at + interval 1 day")})
+    late.write.mode("append").parquet(f"{workdir}/landed")
+    found = LoadStreams(spark, f"{workdir}/landed", f"{workdir}/state")._landed_records(wanted.union(extra))
+    expected = raw.where("row_id not between 20 and 29").unionByName(late)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    assert ("LeftAnti" in plan(found)) == kept_in_place
